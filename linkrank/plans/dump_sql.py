@@ -240,3 +240,174 @@ SELECT CAST(qs.q AS DOUBLE) AS q, o.rank AS value
 FROM qs CROSS JOIN total t
 JOIN ordered o ON o.k = greatest(1, CAST(ceil(qs.q * t.n) AS BIGINT))
 """
+
+IN_DEGREE_HISTOGRAM_SQL = DUMP_CTES + """
+SELECT in_degree, count(*)::BIGINT AS pages FROM indegrees GROUP BY in_degree
+"""
+
+OUT_DEGREE_HISTOGRAM_SQL = DUMP_CTES + """
+SELECT out_degree, count(*)::BIGINT AS pages FROM degrees GROUP BY out_degree
+"""
+
+TOP_CITED_PAGES_SQL = DUMP_CTES + """
+, cited AS (
+  SELECT v.title, count(e.src)::BIGINT AS in_degree, count(DISTINCT e.src)::BIGINT AS distinct_sources
+  FROM vertices v LEFT JOIN edge_rows e ON e.dst = v.title GROUP BY v.title
+)
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, title) AS INTEGER) AS position,
+       title, in_degree, distinct_sources
+FROM cited ORDER BY position LIMIT 100
+"""
+
+DANGLING_PAGES_SQL = DUMP_CTES + """
+, per_title AS (
+  SELECT l.title, sum(len(l.links))::BIGINT AS raw_links,
+         bool_or(regexp_matches(p.body, '^[\\x00-\\x20]*(?i:#redirect)')) AS redirect
+  FROM lists l JOIN pages p USING (record_id) GROUP BY l.title
+)
+SELECT d.title, t.raw_links, t.redirect
+FROM degrees d JOIN per_title t USING (title) WHERE d.out_degree = 0
+"""
+
+ORPHAN_PAGES_SQL = DUMP_CTES + """
+SELECT i.title, d.out_degree FROM indegrees i JOIN degrees d USING (title) WHERE i.in_degree = 0
+"""
+
+WANTED_PAGES_SQL = DUMP_CTES + """
+SELECT target, count(DISTINCT title)::BIGINT AS linking_pages, count(DISTINCT record_id)::BIGINT AS mentions
+FROM first_links WHERE target NOT IN (SELECT title FROM vertices)
+GROUP BY target
+"""
+
+RECIPROCAL_LINKS_SQL = DUMP_CTES + """
+SELECT DISTINCT a.src AS page_a, a.dst AS page_b
+FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+NAMESPACE_SUMMARY_SQL = DUMP_CTES + """
+, ns AS (
+  SELECT title, CASE WHEN contains(title, ':') THEN split_part(title, ':', 1) ELSE '' END AS namespace FROM vertices
+)
+SELECT ns.namespace, count(*)::BIGINT AS pages,
+       coalesce(sum(d.out_degree), 0)::BIGINT AS out_edges, coalesce(sum(i.in_degree), 0)::BIGINT AS in_edges
+FROM ns JOIN degrees d USING (title) JOIN indegrees i USING (title)
+GROUP BY ns.namespace
+"""
+
+REDIRECT_PAGES_SQL = DUMP_CTES + """
+, firsts AS (
+  SELECT record_id, target FROM link_rows WHERE position = 1
+)
+SELECT p.record_id, p.title, f.target, coalesce(f.target IN (SELECT title FROM vertices), false) AS target_exists
+FROM pages p LEFT JOIN firsts f USING (record_id)
+WHERE regexp_matches(p.body, '^[\\x00-\\x20]*(?i:#redirect)')
+"""
+
+ANCHOR_AND_CASE_RED_LINKS_SQL = DUMP_CTES + """
+, red AS (
+  SELECT target, count(DISTINCT record_id)::BIGINT AS mentions
+  FROM first_links WHERE target NOT IN (SELECT title FROM vertices) GROUP BY target
+), candidates AS (
+  SELECT target, mentions, split_part(target, '#', 1) AS anchor_page,
+         CASE WHEN length(upper(left(target, 1))) = 1 THEN upper(left(target, 1)) ELSE left(target, 1) END
+           || substr(target, 2) AS case_page
+  FROM red
+)
+SELECT c.target,
+       CASE WHEN a.title IS NOT NULL THEN 'anchor' ELSE 'case' END AS reason,
+       CASE WHEN a.title IS NOT NULL THEN a.title ELSE k.title END AS page,
+       c.mentions
+FROM candidates c
+LEFT JOIN vertices a ON a.title = c.anchor_page
+LEFT JOIN vertices k ON k.title = c.case_page
+WHERE a.title IS NOT NULL OR k.title IS NOT NULL
+"""
+
+REPEATED_EDGES_SQL = DUMP_CTES + """
+SELECT src, dst, mult::BIGINT AS multiplicity FROM edges WHERE mult >= 2
+"""
+
+PAGE_LINK_STATS_SQL = DUMP_CTES + """
+, extracted AS (
+  SELECT record_id, count(*) AS n FROM link_rows GROUP BY record_id
+), per_title AS (
+  SELECT l.title, count(*)::BIGINT AS records, coalesce(sum(x.n), 0)::BIGINT AS extracted,
+         sum(len(l.links))::BIGINT AS distinct_targets
+  FROM lists l LEFT JOIN extracted x USING (record_id) GROUP BY l.title
+)
+SELECT t.title, t.records, t.extracted, t.distinct_targets, d.out_degree AS kept,
+       t.distinct_targets - d.out_degree AS red
+FROM per_title t JOIN degrees d USING (title)
+"""
+
+DUPLICATE_TITLE_RECORDS_SQL = DUMP_CTES + """
+SELECT title, count(*)::BIGINT AS n_records, list(record_id ORDER BY record_id) AS record_ids,
+       count(DISTINCT raw_title)::BIGINT AS n_raw_titles
+FROM pages GROUP BY title HAVING count(*) >= 2
+"""
+
+INVALID_RECORDS_SQL = DUMP_CTES + """
+, status AS (
+  SELECT r.record_id, r.dump_name, r.byte_offset,
+         CASE WHEN r.record IS NULL THEN 'unterminated'
+              WHEN p.raw_title IS NULL THEN 'no_title'
+              WHEN p.raw_title = '' THEN 'empty_title' END AS reason
+  FROM records r LEFT JOIN raw_pages p USING (record_id)
+)
+SELECT record_id, dump_name, byte_offset, reason FROM status WHERE reason IS NOT NULL
+"""
+
+REJECTED_LINKS_SQL = DUMP_CTES + """
+, all_matches AS (
+  SELECT record_id, m,
+         length(m) + length(regexp_replace(m, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS units,
+         regexp_replace(
+           replace(replace(regexp_replace(split_part(substr(m, 3, length(m) - 4), '|', 1),
+                                          '[ \\t\\n\\x0B\\f\\r]', '_', 'g'), '&amp;', '&'), '&quot;', '"'),
+           '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS target
+  FROM matched
+), counts AS (
+  SELECT record_id, count(*) FILTER (WHERE units > 100)::BIGINT AS too_long,
+         count(*) FILTER (WHERE units <= 100 AND target = '')::BIGINT AS empty_target
+  FROM all_matches GROUP BY record_id
+), starts AS (
+  SELECT p.record_id, p.title, p.body, unnest(generate_series(1, greatest(length(p.body) - 1, 0))) AS i
+  FROM pages p WHERE contains(p.body, '[[')
+), colon AS (
+  SELECT record_id, count(*)::BIGINT AS with_colon
+  FROM (
+    SELECT record_id, substr(body, i + 2) AS rest FROM starts WHERE substr(body, i, 2) = '[['
+  ) WHERE contains(rest, ']') AND contains(split_part(rest, ']', 1), ':')
+  GROUP BY record_id
+)
+SELECT p.record_id, p.title, coalesce(c.too_long, 0) AS too_long, coalesce(c.empty_target, 0) AS empty_target,
+       coalesce(k.with_colon, 0) AS with_colon
+FROM pages p LEFT JOIN counts c USING (record_id) LEFT JOIN colon k USING (record_id)
+WHERE coalesce(c.too_long, 0) + coalesce(c.empty_target, 0) + coalesce(k.with_colon, 0) > 0
+"""
+
+DUMP_SUMMARY_SQL = DUMP_CTES + """
+, loads AS (
+  SELECT dump_name, count(*)::BIGINT AS rows, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+  FROM page_records GROUP BY dump_name
+), status AS (
+  SELECT r.record_id, r.dump_name,
+         CASE WHEN r.record IS NULL THEN 'unterminated'
+              WHEN p.raw_title IS NULL THEN 'no_title'
+              WHEN p.raw_title = '' THEN 'empty_title' END AS reason,
+         len(l.links) AS n_links
+  FROM records r LEFT JOIN raw_pages p USING (record_id) LEFT JOIN lists l USING (record_id)
+), counts AS (
+  SELECT dump_name, count(*)::BIGINT AS blocks,
+         count(*) FILTER (WHERE reason = 'unterminated')::BIGINT AS unterminated,
+         count(*) FILTER (WHERE reason = 'no_title')::BIGINT AS no_title,
+         count(*) FILTER (WHERE reason = 'empty_title')::BIGINT AS empty_title,
+         count(*) FILTER (WHERE reason IS NULL)::BIGINT AS pages,
+         coalesce(sum(n_links) FILTER (WHERE reason IS NULL), 0)::BIGINT AS links
+  FROM status GROUP BY dump_name
+)
+SELECT l.dump_name, l.rows, c.blocks, c.unterminated, c.no_title, c.empty_title, c.pages, c.links,
+       l.first_loaded, l.last_loaded
+FROM loads l JOIN counts c USING (dump_name)
+"""
