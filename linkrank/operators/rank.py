@@ -50,16 +50,28 @@ def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
-    """One synchronous step. ``edges`` must only hold targets that are vertices of ``state``."""
+    """One synchronous step. ``edges`` must only hold targets that are vertices of ``state``.
+
+    Extra state columns are carried along. When the state has a
+    ``steps_left`` column, only rows with steps left are advanced (and the
+    count goes down), so graphs that need different step counts can share
+    the same jobs; graphs never exchange shares, since keys separate them.
+    """
     k = list(keys)
     senders = state.where(F.col("out_degree") > 0).select(
         *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"))
     contributions = edges.join(senders, [*k, "src"]).select(
         *k, "dst", (F.col("share").cast("double") * F.col("mult")).alias("c"))
     received = contributions.groupBy(*k, "dst").agg(F.sum("c").alias("received"))
-    return state.join(received.withColumnRenamed("dst", "title"), [*k, "title"], "left").select(
-        *k, "title", "out_degree", "n",
-        damped(base_term(F.col("n"), damping), F.col("received"), damping).alias("rank"))
+    stepped = damped(base_term(F.col("n"), damping), F.col("received"), damping)
+    joined = state.join(received.withColumnRenamed("dst", "title"), [*k, "title"], "left")
+    if "steps_left" in state.columns:
+        active = F.col("steps_left") > 0
+        joined = joined.withColumn("rank", F.when(active, stepped).otherwise(F.col("rank"))).withColumn(
+            "steps_left", F.greatest(F.col("steps_left") - 1, F.lit(0)))
+    else:
+        joined = joined.withColumn("rank", stepped)
+    return joined.select(*state.columns)
 
 
 def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence[str] = (),

@@ -17,8 +17,8 @@ from linkrank.functions.text import is_blank, strip_controls, float_text
 from linkrank.session import cut_lineage, shuffle_partitions
 
 # A number as rank-state lines print it: optional sign, digits with an
-# optional fraction and exponent, or Infinity / NaN.
-RANK_NUMBER_RE = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|NaN)$"
+# optional fraction, optional exponent (1.0E-4), or Infinity, -Infinity, NaN.
+RANK_NUMBER_RE = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|-?Infinity|NaN)$"
 # A count file line: "N=" and decimal digits.
 COUNT_LINE_RE = r"^N=[0-9]+$"
 
