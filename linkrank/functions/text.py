@@ -61,6 +61,19 @@ def utf16_length(col: Column) -> Column:
     return (F.octet_length(F.encode(col, "UTF-16BE")) / 2).cast("long")
 
 
+def utf16_length_at_most(col: Column, limit: int) -> Column:
+    """``utf16_length(col) <= limit``, encoding only when the character count cannot decide.
+
+    A string of n code points has between n and 2n UTF-16 code units.
+    """
+    chars = F.length(col)
+    return (
+        F.when(chars > limit, F.lit(False))
+        .when(chars * 2 <= limit, F.lit(True))
+        .otherwise(utf16_length(col) <= limit)
+    )
+
+
 def link_inner(match: Column) -> Column:
     """Text between the ``[[`` and ``]]`` of a whole link match."""
     return match.substr(F.lit(3), F.length(match) - 4)

@@ -16,7 +16,7 @@ from linkrank.functions.text import (
     link_inner,
     normalise_target,
     normalise_title,
-    utf16_length,
+    utf16_length_at_most,
 )
 
 # Where a colon rejects a link: a "[[" whose text up to the next "]" holds a
@@ -71,7 +71,7 @@ def link_matches(body_col: Column) -> Column:
 
 def targets_of(matches: Column) -> Column:
     """Normalised targets of the matches that pass the length and emptiness rules, in order."""
-    short = F.filter(matches, lambda m: utf16_length(m) <= MAX_LINK_UNITS)
+    short = F.filter(matches, lambda m: utf16_length_at_most(m, MAX_LINK_UNITS))
     targets = F.transform(short, lambda m: normalise_target(link_inner(m)))
     return F.filter(targets, lambda t: t != "")
 
@@ -107,8 +107,8 @@ def extract_links(pages: DataFrame, body_col: str = "body") -> DataFrame:
 def rejected_link_counts(body_col: Column) -> list[Column]:
     """too_long, empty_target and with_colon counts for a body."""
     matches = link_matches(body_col)
-    too_long = F.size(F.filter(matches, lambda m: utf16_length(m) > MAX_LINK_UNITS))
-    short = F.filter(matches, lambda m: utf16_length(m) <= MAX_LINK_UNITS)
+    too_long = F.size(F.filter(matches, lambda m: ~utf16_length_at_most(m, MAX_LINK_UNITS)))
+    short = F.filter(matches, lambda m: utf16_length_at_most(m, MAX_LINK_UNITS))
     empty = F.size(F.filter(short, lambda m: normalise_target(link_inner(m)) == ""))
     colon = F.size(F.regexp_extract_all(body_col, F.lit(_COLON_LINK_START_RE), 0))
     return [

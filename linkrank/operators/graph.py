@@ -111,3 +111,18 @@ def inlinks(graph: Graph) -> DataFrame:
 def page_count(graph: Graph) -> DataFrame:
     """(keys..., n): the number of vertices, isolated pages included."""
     return graph.vertices.groupBy(*graph.keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def graph_from_pairs(vertices: DataFrame, pairs: DataFrame, keys: tuple[str, ...] = ()) -> Graph:
+    """Simple graph from raw ``(keys..., src, dst)`` link pairs.
+
+    Self-links are removed, repeated pairs collapse to one edge, and pairs
+    whose target is not a vertex are dropped.
+    """
+    k = list(keys)
+    edges = (
+        pairs.where(F.col("src") != F.col("dst"))
+        .select(*k, "src", "dst").distinct()
+        .withColumn("mult", F.lit(1).cast("long"))
+    )
+    return drop_red_links(Graph(vertices.select(*k, "title").distinct(), edges, keys))

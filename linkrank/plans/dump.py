@@ -14,8 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.extract import extract_pages, is_redirect, link_targets, parse_pages, raw_title
-from linkrank.operators.graph import Graph, drop_red_links, graph_from_lists
+from linkrank.functions.text import MAX_LINK_UNITS, link_inner, normalise_target, utf16_length_at_most
+from linkrank.operators.extract import (
+    extract_pages,
+    is_redirect,
+    link_matches,
+    link_targets,
+    parse_pages,
+    raw_title,
+)
+from linkrank.operators.graph import Graph, drop_red_links
 from linkrank.operators.rank import prepare_edges
 from linkrank.session import cut_lineage
 from linkrank.sources.dump import read_page_records, with_records
@@ -62,9 +70,49 @@ def dump_lists(blocks: DataFrame) -> DataFrame:
     return parsed_pages(blocks).select("record_id", "title", "links")
 
 
+def mentions(blocks: DataFrame) -> DataFrame:
+    """One row per kept link of every usable row, plus one marker row per row.
+
+    Columns: record_id, title, redirect (the body is a ``#REDIRECT``), k (0
+    for the marker, else the 1-based index of the link match in the body) and
+    target (null for the marker). Repeats and self-links stay. Built by exploding the matches into rows, so the target
+    rules run as plain column expressions under whole-stage code generation
+    rather than as per-element array lambdas.
+    """
+    pages = usable_pages(blocks).select("record_id", "title", is_redirect(F.col("body")).alias("redirect"), "body")
+    with_marker = F.concat(F.array(F.lit(None).cast("string")), link_matches(F.col("body")))
+    rows = pages.select("record_id", "title", "redirect", F.posexplode(with_marker).alias("k", "m"))
+    kept = F.col("m").isNull() | utf16_length_at_most(F.col("m"), MAX_LINK_UNITS)
+    target = F.when(F.col("m").isNotNull(), normalise_target(link_inner(F.col("m"))))
+    return (
+        rows.where(kept)
+        .select("record_id", "title", "redirect", F.col("k").cast("int").alias("k"), target.alias("target"))
+        .where(F.col("target").isNull() | (F.col("target") != ""))
+        .where((F.col("k") == 0) | F.col("target").isNotNull())
+    )
+
+
+def graph_of_mentions(table: DataFrame) -> Graph:
+    """Clean graph from a mention table; copies of a record count once."""
+    vertices = table.select("title").distinct()
+    links = table.where(F.col("target").isNotNull() & (F.col("target") != F.col("title")))
+    edges = links.groupBy(F.col("title").alias("src"), F.col("target").alias("dst")).agg(
+        F.count_distinct("record_id").alias("mult"))
+    return drop_red_links(Graph(vertices, edges))
+
+
+def mention_table(blocks: DataFrame) -> DataFrame:
+    """``mentions`` materialised, so every later use reads it instead of parsing the dump again."""
+    return cut_lineage(mentions(blocks))
+
+
 def dump_graph(blocks: DataFrame) -> Graph:
-    """The clean graph: every distinct title is a vertex, red links removed."""
-    return graph_from_lists(dump_lists(blocks), record="record_id")
+    """The clean graph: every distinct title is a vertex, red links removed.
+
+    The mention table is materialised first, so the dump is parsed once
+    although vertices and edges are both derived from it.
+    """
+    return graph_of_mentions(mention_table(blocks))
 
 
 @dataclass(frozen=True)
@@ -78,12 +126,12 @@ class CleanGraph:
 def materialised_graph(blocks: DataFrame) -> CleanGraph:
     """Scan the dump once, then keep vertices and source-partitioned edges.
 
-    Only the extracted lists are kept from the scan (never the block text),
-    so ranking reads a table far smaller than the dump.
+    Only the extracted mentions are kept from the scan (never the block
+    text), so ranking reads a table far smaller than the dump.
     """
-    lists = cut_lineage(dump_lists(blocks))
-    raw = graph_from_lists(lists, record="record_id", drop_red=False)
-    vertices = cut_lineage(raw.vertices)
+    table = cut_lineage(mentions(blocks))
+    vertices = cut_lineage(table.select("title").distinct())
+    raw = graph_of_mentions(table)
     edges = prepare_edges(drop_red_links(Graph(vertices, raw.edges)).edges)
     return CleanGraph(Graph(vertices, edges), vertices.count())
 

@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32, f32_value, start_rank
-from linkrank.operators.graph import in_degrees, out_degrees, outlinks
+from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32, start_rank
+from linkrank.operators.graph import Graph, in_degrees, out_degrees, outlinks
 from linkrank.operators.ordering import rank_order, with_positions
-from linkrank.operators.rank import initial_state, iterate, l1_change, report, snapshots
+from linkrank.operators.rank import initial_state, iterate, l1_change, prepare_edges, report, snapshots
 from linkrank.plans.dump import CleanGraph, materialised_graph, page_records
 from linkrank.session import job_folder
 from linkrank.sources.text_files import (
@@ -280,5 +280,12 @@ def rank_until_stable(spark: SparkSession, tables: str, tolerance: float = 1e-6,
     return ranking.states[-1].select("title", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
-def f32_threshold(n: int, factor: float = REPORT_FACTOR) -> float | None:
-    return f32_value(factor / n) if n else None
+def rank_graph_reports(graph: Graph, n: int, iterations: int = ITERATIONS, damping: float = DAMPING,
+                       factor: float = REPORT_FACTOR) -> DataFrame:
+    """Rank any clean graph with a given page count and report the first and last iteration.
+
+    Columns: iteration, title, rank.
+    """
+    edges = prepare_edges(graph.edges)
+    ranking = rank_graph(CleanGraph(Graph(graph.vertices, edges), n), iterations, damping)
+    return reports(ranking, factor=factor, last=iterations)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import normalise_title
 from linkrank.operators.extract import body as body_of
-from linkrank.operators.extract import distinct_links, is_redirect, link_targets, rejected_link_counts
+from linkrank.operators.extract import distinct_links, link_targets, rejected_link_counts
 from linkrank.operators.graph import in_degrees, out_degrees
 from linkrank.plans.dump import (
     blocks_with_status,
     dump_graph,
+    graph_of_mentions,
+    mention_table,
     once_per_record,
     page_records,
     parsed_pages,
-    redirect_flags,
 )
 from linkrank.session import job_folder
 
@@ -54,19 +55,19 @@ def top_cited_pages(spark: SparkSession, tables: str, k: int = 100) -> DataFrame
                       "title", "in_degree", "distinct_sources")
 
 
-def _raw_link_totals(blocks: DataFrame) -> DataFrame:
-    """(title, raw_links, redirect) summed over each title's distinct records."""
-    per_record = once_per_record(parsed_pages(blocks).select(
-        "record_id", "title", F.size("links").alias("raw"), is_redirect(F.col("body")).alias("redirect")))
-    return per_record.groupBy("title").agg(
-        F.sum("raw").cast("long").alias("raw_links"), F.max(F.col("redirect").cast("int")).cast("boolean").alias("redirect"))
+def _raw_link_totals(table: DataFrame) -> DataFrame:
+    """(title, raw_links, redirect): distinct non-self targets summed over each title's records."""
+    return table.groupBy("title").agg(
+        F.count_distinct(F.col("record_id"), F.when(F.col("target") != F.col("title"), F.col("target")))
+        .cast("long").alias("raw_links"),
+        F.max(F.col("redirect").cast("int")).cast("boolean").alias("redirect"))
 
 
 def dangling_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Pages without clean out-links; ``raw_links`` shows links lost as red. Columns: title, raw_links, redirect."""
-    blocks = page_records(spark, tables)
-    dangling = out_degrees(dump_graph(blocks)).where(F.col("out_degree") == 0).select("title")
-    return dangling.join(_raw_link_totals(blocks), "title").select("title", "raw_links", "redirect")
+    table = mention_table(page_records(spark, tables))
+    dangling = out_degrees(graph_of_mentions(table)).where(F.col("out_degree") == 0).select("title")
+    return dangling.join(_raw_link_totals(table), "title").select("title", "raw_links", "redirect")
 
 
 def orphan_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,17 +77,17 @@ def orphan_pages(spark: SparkSession, tables: str) -> DataFrame:
     return orphans.join(out_degrees(graph), "title")
 
 
-def _red_targets(blocks: DataFrame) -> DataFrame:
+def _red_targets(table: DataFrame) -> DataFrame:
     """(target, linking_pages, mentions) for targets that name no page.
 
     Mentions are counted per target before the vertex check, so the check
     joins one row per target and a much-wanted missing page is no hot key.
     """
-    lists = parsed_pages(blocks).select("record_id", "title", F.explode("links").alias("target"))
-    wanted = lists.groupBy("target").agg(
+    links = table.where(F.col("target").isNotNull() & (F.col("target") != F.col("title")))
+    wanted = links.groupBy("target").agg(
         F.count_distinct("title").cast("long").alias("linking_pages"),
         F.count_distinct("record_id").cast("long").alias("mentions"))
-    vertices = parsed_pages(blocks).select(F.col("title").alias("target")).distinct()
+    vertices = table.select(F.col("title").alias("target")).distinct()
     return wanted.join(vertices, "target", "left_anti")
 
 
@@ -95,7 +96,7 @@ def wanted_pages(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: target, linking_pages, mentions.
     """
-    return _red_targets(page_records(spark, tables))
+    return _red_targets(mention_table(page_records(spark, tables)))
 
 
 def reciprocal_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,9 +135,10 @@ def redirect_pages(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: record_id, title, target, target_exists.
     """
-    blocks = page_records(spark, tables)
-    redirects = redirect_flags(blocks).where("redirect")
-    vertices = dump_graph(blocks).vertices.select(F.col("title").alias("first_target"), F.lit(True).alias("found"))
+    table = mention_table(page_records(spark, tables))
+    redirects = table.where("redirect").groupBy("record_id", "title").agg(
+        F.min_by("target", F.when(F.col("target").isNotNull(), F.col("k"))).alias("first_target"))
+    vertices = table.select(F.col("title").alias("first_target"), F.lit(True).alias("found")).distinct()
     return redirects.join(vertices, "first_target", "left").select(
         "record_id", "title", F.col("first_target").alias("target"),
         F.coalesce("found", F.lit(False)).alias("target_exists"))
@@ -155,9 +157,9 @@ def anchor_and_case_red_links(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: target, reason, page, mentions.
     """
-    blocks = page_records(spark, tables)
-    red = _red_targets(blocks).select("target", "mentions")
-    vertices = dump_graph(blocks).vertices
+    table = mention_table(page_records(spark, tables))
+    red = _red_targets(table).select("target", "mentions")
+    vertices = table.select("title").distinct()
     cut = red.withColumn("anchor_page", F.substring_index("target", "#", 1)).withColumn(
         "case_page", _upper_first(F.col("target")))
     by_anchor = cut.join(vertices.select(F.col("title").alias("anchor_page"), F.lit(True).alias("a")), "anchor_page", "left")
@@ -181,14 +183,13 @@ def page_link_stats(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: title, records, extracted, distinct_targets, kept, red.
     """
-    blocks = page_records(spark, tables)
-    per_record = once_per_record(parsed_pages(blocks).select(
-        "record_id", "title", F.size(link_targets(F.col("body"))).alias("extracted"), F.size("links").alias("distinct")))
-    sums = per_record.groupBy("title").agg(
-        F.count(F.lit(1)).cast("long").alias("records"),
-        F.sum("extracted").cast("long").alias("extracted"),
-        F.sum("distinct").cast("long").alias("distinct_targets"))
-    kept = out_degrees(dump_graph(blocks)).withColumnRenamed("out_degree", "kept")
+    table = mention_table(page_records(spark, tables))
+    sums = table.groupBy("title").agg(
+        F.count_distinct("record_id").cast("long").alias("records"),
+        F.count_distinct(F.col("record_id"), F.when(F.col("target").isNotNull(), F.col("k"))).cast("long").alias("extracted"),
+        F.count_distinct(F.col("record_id"), F.when(F.col("target") != F.col("title"), F.col("target")))
+        .cast("long").alias("distinct_targets"))
+    kept = out_degrees(graph_of_mentions(table)).withColumnRenamed("out_degree", "kept")
     return sums.join(kept, "title").select(
         "title", "records", "extracted", "distinct_targets", "kept",
         (F.col("distinct_targets") - F.col("kept")).alias("red"))

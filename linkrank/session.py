@@ -7,6 +7,7 @@ machine-local temporary folder, because executors can be lost at any time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,9 @@ def build_session(master: str = "local[*]", partitions: int = 8, checkpoint_dir:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Taken from the SparkContext, else from ``spark.checkpoint.dir``. Raises
-    when neither is set: there is no safe default on a cluster.
+    Taken from the SparkContext, else from ``spark.checkpoint.dir``. When
+    neither is set, a cluster session raises (there is no safe default) and a
+    local session gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session: its own temporary folder is as shared as storage gets.
+        configured = tempfile.mkdtemp(prefix="linkrank-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

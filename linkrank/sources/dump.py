@@ -26,7 +26,20 @@ PAGE_RECORDS_COLUMNS = ["record_id", "dump_name", "byte_offset", "page_id", "loa
 
 def read_page_records(spark: SparkSession, path: str) -> DataFrame:
     """The dump-block table: record_id, dump_name, byte_offset, page_id, loaded_at, xml."""
-    return spark.read.parquet(path).select(*PAGE_RECORDS_COLUMNS)
+    return spread(spark.read.parquet(path).select(*PAGE_RECORDS_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer splits than that.
+
+    Extraction is CPU-bound and runs in the scan stage, so an input stored as
+    a few large row groups would otherwise be parsed by a few tasks. A large
+    input already has more splits than cores and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _quoted(tag: str) -> str:
@@ -37,17 +50,30 @@ def tagged_record(text: Column, start: str = START_TAG, end: str = END_TAG) -> C
     """Leftmost span of ``text`` from ``start`` through ``end`` holding neither tag inside.
 
     Null when there is none, as for a block cut short before its end tag.
+    The usual block has one start tag followed by its end tag, which plain
+    position lookups cut out; only a block with another start tag before the
+    first end tag takes the general path that splits it at every start tag.
     """
     if start == end:
         raise ValueError("start and end tags must differ")
+    first_start = F.instr(text, start)
+    first_end = F.call_function("locate", F.lit(end), text, first_start + len(start))
+    second_start = F.call_function("locate", F.lit(start), text, first_start + len(start))
+    simple = (first_start > 0) & ((second_start == 0) | (second_start > first_end))
     pieces = F.split(text, _quoted(start))
     after_starts = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1)))
     closed = F.filter(after_starts, lambda p: F.instr(p, end) > 0)
     first = F.try_element_at(closed, F.lit(1))
-    return F.when(
+    general = F.when(
         F.size(closed) > 0,
         F.concat(F.lit(start), F.substring_index(first, end, 1), F.lit(end)),
     )
+    return (
+        F.when(first_start == 0, F.lit(None).cast("string"))
+        .when(simple & (first_end > 0), F.substring(text, first_start, first_end + len(end) - first_start))
+        .when(simple, F.lit(None).cast("string"))
+        .otherwise(general)
+    )
 
 
 def with_records(blocks: DataFrame, text_col: str = "xml", start: str = START_TAG,
