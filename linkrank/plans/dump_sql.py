@@ -411,3 +411,28 @@ SELECT l.dump_name, l.rows, c.blocks, c.unterminated, c.no_title, c.empty_title,
        l.first_loaded, l.last_loaded
 FROM loads l JOIN counts c USING (dump_name)
 """
+
+IN_DEGREES_SQL = DUMP_CTES + """
+SELECT title, in_degree FROM indegrees
+"""
+
+# Twelve steps with damping 0.9, reporting iterations 1 and 12 at 3/N.
+_CUSTOM_STEP = """
+, c{cur} AS (
+  SELECT v.title, (1.0::DOUBLE - 0.9::DOUBLE) / n + coalesce(s.received, 0.0) * 0.9::DOUBLE AS rank
+  FROM vertices v CROSS JOIN total LEFT JOIN (
+    SELECT e.dst, sum(CAST(CAST(CAST(CAST(r.rank AS FLOAT) AS DOUBLE) / d.out_degree AS FLOAT) AS DOUBLE) * e.mult) AS received
+    FROM edges e JOIN c{prev} r ON r.title = e.src JOIN degrees d ON d.title = e.src GROUP BY e.dst
+  ) s ON s.dst = v.title
+)"""
+
+RANK_CUSTOM_SQL = (
+    DUMP_CTES
+    + ", c0 AS (SELECT title, CAST(CAST(1.0 / n AS FLOAT) AS DOUBLE) AS rank FROM vertices, total)"
+    + "".join(_CUSTOM_STEP.format(prev=t - 1, cur=t) for t in range(1, 13))
+    + """
+SELECT CAST(k.iteration AS INTEGER) AS iteration, k.title, CAST(k.rank AS FLOAT) AS rank
+FROM (SELECT 1 AS iteration, title, rank FROM c1 UNION ALL SELECT 12, title, rank FROM c12) k CROSS JOIN total t
+WHERE CAST(k.rank AS FLOAT) >= CAST(3.0 / t.n AS FLOAT)
+"""
+)
