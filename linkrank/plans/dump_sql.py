@@ -371,14 +371,17 @@ REJECTED_LINKS_SQL = DUMP_CTES + """
   SELECT record_id, count(*) FILTER (WHERE units > 100)::BIGINT AS too_long,
          count(*) FILTER (WHERE units <= 100 AND target = '')::BIGINT AS empty_target
   FROM all_matches GROUP BY record_id
-), starts AS (
-  SELECT p.record_id, p.title, p.body, unnest(generate_series(1, greatest(length(p.body) - 1, 0))) AS i
-  FROM pages p WHERE contains(p.body, '[[')
+), segments AS (
+  SELECT record_id, unnest(parts) AS seg, generate_subscripts(parts, 1) AS i, len(parts) AS n
+  FROM (SELECT record_id, string_split(body, ']') AS parts FROM pages WHERE contains(body, '[['))
 ), colon AS (
-  SELECT record_id, count(*)::BIGINT AS with_colon
-  FROM (
-    SELECT record_id, substr(body, i + 2) AS rest FROM starts WHERE substr(body, i, 2) = '[['
-  ) WHERE contains(rest, ']') AND contains(split_part(rest, ']', 1), ':')
+  -- A "[[" counts when a colon follows it before the next "]": inside each
+  -- "]"-terminated segment, every overlapping "[[" before the last colon.
+  SELECT record_id,
+         sum(list_sum(list_transform(
+               regexp_extract_all(left(seg, length(seg) - strpos(reverse(seg), ':')), '\\[+'),
+               lambda r: length(r) - 1)))::BIGINT AS with_colon
+  FROM segments WHERE i < n AND contains(seg, ':')
   GROUP BY record_id
 )
 SELECT p.record_id, p.title, coalesce(c.too_long, 0) AS too_long, coalesce(c.empty_target, 0) AS empty_target,

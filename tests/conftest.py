@@ -90,7 +90,8 @@ def assert_same_rows(spark_rows, duck_rows, rel: float = 0.0):
 def same_as_sql(df, sql: str, tables: str, rel: float = 0.0):
     """Run ``df`` on Spark and ``sql`` on DuckDB over ``tables`` and compare."""
     rows = [tuple(r) for r in df.collect()]
-    expected = duck(tables).execute(sql).fetchall()
-    assert len(df.columns) == len(duck(tables).execute(sql).description)
+    cursor = duck(tables).execute(sql)
+    expected = cursor.fetchall()
+    assert len(df.columns) == len(cursor.description)
     assert_same_rows(rows, expected, rel)
     return rows
