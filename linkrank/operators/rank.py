@@ -6,12 +6,13 @@ every edge ``u -> v`` (a repeated edge each time), the share
 and ranks are never renormalised, so rank mass leaks through dangling pages.
 
 Plan per step: the edges, hash-partitioned by source once and kept, join the
-rank state, which is hash-partitioned the same way, without moving either
-side; the contributions are summed by target with a map-side partial
-aggregation (hub targets are combined before the shuffle), and the sums are
-joined back onto the state. One shuffle per step, and its size is bounded by
-the number of distinct edges. Each step's state is materialised on shared
-storage so lineage stays one step long and a lost executor costs one step.
+rank state (one row per page, so Spark broadcasts it when its measured size
+allows and otherwise joins it co-partitioned with the edges); the
+contributions and the state rows are then unioned and summed by page with a
+map-side partial aggregation, so hub targets are combined before the one
+shuffle of the step, whose size is bounded by the number of distinct edges.
+Each step's state is materialised on shared storage so lineage stays one step
+long and a lost executor costs one step.
 """
 
 from __future__ import annotations
@@ -52,26 +53,33 @@ def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
     """One synchronous step. ``edges`` must only hold targets that are vertices of ``state``.
 
-    Extra state columns are carried along. When the state has a
-    ``steps_left`` column, only rows with steps left are advanced (and the
-    count goes down), so graphs that need different step counts can share
-    the same jobs; graphs never exchange shares, since keys separate them.
+    The state rows and the contribution rows are unioned and grouped by
+    page once: a single partially aggregated shuffle instead of an
+    aggregation followed by a join back onto the state. Extra state columns
+    are carried along. When the state has a ``steps_left`` column, only rows
+    with steps left are advanced (and the count goes down), so graphs that
+    need different step counts can share the same jobs; graphs never
+    exchange shares, since keys separate them.
     """
     k = list(keys)
+    carried = [c for c in state.columns if c not in (*k, "title")]
     senders = state.where(F.col("out_degree") > 0).select(
         *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"))
     contributions = edges.join(senders, [*k, "src"]).select(
-        *k, "dst", (F.col("share").cast("double") * F.col("mult")).alias("c"))
-    received = contributions.groupBy(*k, "dst").agg(F.sum("c").alias("received"))
+        *k, F.col("dst").alias("title"), (F.col("share").cast("double") * F.col("mult")).alias("c"),
+        *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried])
+    pages = state.select(*k, "title", F.lit(0.0).alias("c"), *carried)
+    merged = pages.unionByName(contributions).groupBy(*k, "title").agg(
+        F.sum("c").alias("received"), *[F.max(c).alias(c) for c in carried])
+    merged = merged.where(F.col("n").isNotNull())
     stepped = damped(base_term(F.col("n"), damping), F.col("received"), damping)
-    joined = state.join(received.withColumnRenamed("dst", "title"), [*k, "title"], "left")
     if "steps_left" in state.columns:
         active = F.col("steps_left") > 0
-        joined = joined.withColumn("rank", F.when(active, stepped).otherwise(F.col("rank"))).withColumn(
+        merged = merged.withColumn("rank", F.when(active, stepped).otherwise(F.col("rank"))).withColumn(
             "steps_left", F.greatest(F.col("steps_left") - 1, F.lit(0)))
     else:
-        joined = joined.withColumn("rank", stepped)
-    return joined.select(*state.columns)
+        merged = merged.withColumn("rank", stepped)
+    return merged.select(*state.columns)
 
 
 def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence[str] = (),
