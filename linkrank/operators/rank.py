@@ -6,8 +6,9 @@ every edge ``u -> v`` (a repeated edge each time), the share
 and ranks are never renormalised, so rank mass leaks through dangling pages.
 
 Plan per step: the edges, hash-partitioned by source once and kept, join the
-rank state (one row per page, so Spark broadcasts it when its measured size
-allows and otherwise joins it co-partitioned with the edges); the
+rank state in a shuffled hash join built on the state side (one row per
+page); only that side is shuffled, and the edges are never broadcast or moved
+again; the
 contributions and the state rows are then unioned and summed by page with a
 map-side partial aggregation, so hub targets are combined before the one
 shuffle of the step, whose size is bounded by the number of distinct edges.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,18 @@ def partition_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Edges partitioned by source and materialised, for reuse by every step."""
-    return cut_lineage(partition_edges(edges, keys))
+    """Edges partitioned by source once, for reuse by every step.
+
+    The edges are first materialised on shared storage (the durable copy),
+    then hash-partitioned by source and persisted. Spark knows the
+    partitioning of a persisted plan, so each step shuffles only the per-page
+    side of its join and the edges never move again. Lost blocks are rebuilt
+    from the durable copy with one shuffle.
+    """
+    durable = cut_lineage(edges)
+    placed = partition_edges(durable, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
+    return placed
 
 
 def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
@@ -65,7 +77,9 @@ def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damp
     carried = [c for c in state.columns if c not in (*k, "title")]
     senders = state.where(F.col("out_degree") > 0).select(
         *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"))
-    contributions = edges.join(senders, [*k, "src"]).select(
+    # Build the hash table on the per-page side: the edges are the large side
+    # and must never be broadcast or rebuilt into a table at every step.
+    contributions = edges.join(senders.hint("shuffle_hash"), [*k, "src"]).select(
         *k, F.col("dst").alias("title"), (F.col("share").cast("double") * F.col("mult")).alias("c"),
         *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried])
     pages = state.select(*k, "title", F.lit(0.0).alias("c"), *carried)

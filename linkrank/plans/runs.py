@@ -261,10 +261,16 @@ def resume_rank_state(spark: SparkSession, tables: str, out: str | None = None,
     result = final.select("run_name", "title", "rank",
                           reported(F.col("rank"), threshold(F.col("n"), factor)).alias("reported"))
     links = merged.join(last, "run_name").where(F.col("iteration") == F.col("last")).select("run_name", "title", "links")
-    for t in range(1, len(states)):
-        computed = states[t].where(F.col("last") + t <= target).select(
+    computed = [
+        states[t].where(F.col("last") + t <= target).select(
             "run_name", (F.col("last") + t).cast("int").alias("iteration"), "title", "rank")
-        _write_states(computed, links, ("run_name", "iteration"), f"{out}/rank_state/step={t}")
+        for t in range(1, len(states))
+    ]
+    if computed:
+        every = computed[0]
+        for part in computed[1:]:
+            every = every.unionByName(part)
+        _write_states(every, links, ("run_name", "iteration"), f"{out}/rank_state")
     _write_reports(report(final, RUN, factor), RUN, f"{out}/reports")
     return result
 
