@@ -36,25 +36,6 @@ class Graph:
         return [*self.keys, *names]
 
 
-def graph_from_lists(lists: DataFrame, keys: tuple[str, ...] = (), record: str | None = None,
-                     drop_red: bool = True) -> Graph:
-    """Graph of per-record link lists ``(keys..., [record], title, links)``.
-
-    Every title is a vertex. With ``record`` given, rows repeating the same
-    record id count once (the distinct count is planned as a partial
-    aggregation in the same exchange). With ``drop_red`` the edges whose
-    target is not a vertex are removed.
-    """
-    k = list(keys)
-    vertices = lists.select(*k, "title").distinct()
-    mentions = lists.select(*k, *([record] if record else []), F.col("title").alias("src"),
-                            F.explode("links").alias("dst"))
-    count = F.count_distinct(record) if record else F.count(F.lit(1))
-    edges = mentions.groupBy(*k, "src", "dst").agg(count.alias("mult"))
-    graph = Graph(vertices, edges, keys)
-    return drop_red_links(graph) if drop_red else graph
-
-
 def drop_red_links(graph: Graph) -> Graph:
     """Remove edges whose target is not a vertex; every vertex stays."""
     targets = graph.vertices.withColumnRenamed("title", "dst")

@@ -28,9 +28,6 @@ from linkrank.functions.numeric import DAMPING, REPORT_FACTOR, base_term, damped
 from linkrank.functions.numeric import threshold as threshold_of
 from linkrank.session import cut_lineage, resume_or_cut, shuffle_partitions
 
-STATE_COLUMNS = ("title", "out_degree", "n", "rank")
-
-
 def initial_state(pages: DataFrame, keys: Sequence[str] = (), rank: Column | None = None) -> DataFrame:
     """Rank state from ``(keys..., title, out_degree, n)``: rank f32(1/N) unless ``rank`` is given."""
     k = list(keys)

@@ -19,7 +19,6 @@ from linkrank.operators.extract import (
     extract_pages,
     is_redirect,
     link_matches,
-    link_targets,
     parse_pages,
     raw_title,
 )
@@ -65,11 +64,6 @@ def once_per_record(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["record_id"])
 
 
-def dump_lists(blocks: DataFrame) -> DataFrame:
-    """(record_id, title, links) per usable row, repeats not yet removed."""
-    return parsed_pages(blocks).select("record_id", "title", "links")
-
-
 def mentions(blocks: DataFrame) -> DataFrame:
     """One row per kept link of every usable row, plus one marker row per row.
 
@@ -134,12 +128,3 @@ def materialised_graph(blocks: DataFrame) -> CleanGraph:
     raw = graph_of_mentions(table)
     edges = prepare_edges(drop_red_links(Graph(vertices, raw.edges)).edges)
     return CleanGraph(Graph(vertices, edges), vertices.count())
-
-
-def redirect_flags(blocks: DataFrame) -> DataFrame:
-    """(record_id, title, redirect, first_target) once per usable record."""
-    pages = usable_pages(blocks)
-    return once_per_record(pages.select(
-        "record_id", "title", is_redirect(F.col("body")).alias("redirect"),
-        F.try_element_at(link_targets(F.col("body")), F.lit(1)).alias("first_target"),
-    ))
