@@ -69,16 +69,20 @@ def link_matches(body_col: Column) -> Column:
     return F.regexp_extract_all(body_col, F.lit(LINK_RE), 0)
 
 
-def targets_of(matches: Column) -> Column:
+def targets_of(matches: Column, max_length: int = MAX_LINK_UNITS) -> Column:
     """Normalised targets of the matches that pass the length and emptiness rules, in order."""
-    short = F.filter(matches, lambda m: utf16_length_at_most(m, MAX_LINK_UNITS))
+    short = F.filter(matches, lambda m: utf16_length_at_most(m, max_length))
     targets = F.transform(short, lambda m: normalise_target(link_inner(m)))
     return F.filter(targets, lambda t: t != "")
 
 
-def link_targets(body_col: Column) -> Column:
-    """Kept link targets of a body, in order, repeats and self-links included."""
-    return targets_of(link_matches(body_col))
+def link_targets(body_col: Column, max_length: int = MAX_LINK_UNITS) -> Column:
+    """Kept link targets of a body, in order, repeats and self-links included.
+
+    ``max_length`` bounds a whole match, brackets and label included, in
+    UTF-16 code units.
+    """
+    return targets_of(link_matches(body_col), max_length)
 
 
 def distinct_links(targets: Column, title: Column) -> Column:

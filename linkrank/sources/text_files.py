@@ -157,3 +157,16 @@ def ensure_new_folder(spark: SparkSession, folder: str) -> None:
     if fs.exists(path):
         raise FileExistsError(f"output folder already exists: {folder}")
     fs.mkdirs(path)
+
+
+def write_adjacency(adjacency: DataFrame, path: str, title: str = "title", links: str = "links",
+                    partition_by: Sequence[str] = ()) -> None:
+    """Write ``(title, links)`` rows as adjacency lines; an empty list keeps its trailing tab."""
+    lines = adjacency.select(*partition_by, adjacency_line(F.col(title), F.col(links)).alias("line"))
+    write_lines(lines, path, partition_by=partition_by)
+
+
+def write_rank_state(state: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``(title, rank, links)`` rows as rank-state lines, ranks in shortest float text."""
+    lines = state.select(*partition_by, rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
+    write_lines(lines, path, partition_by=partition_by)

@@ -119,3 +119,15 @@ def test_single_file_is_sorted(spark, tmp_path):
     with open(path) as f:
         lines = f.read().splitlines()
     assert lines == [f"{k:05d}" for k in range(4999, -1, -1)]
+
+
+def test_sink_helpers_round_trip(spark, tmp_path):
+    from linkrank.sources.text_files import write_adjacency, write_rank_state
+
+    adj = spark.createDataFrame([("A", ["B"]), ("B", [])], "title string, links array<string>")
+    write_adjacency(adj, str(tmp_path / "adj"))
+    assert {r["title"]: r["links"] for r in read_adjacency(spark, str(tmp_path / "adj")).collect()} == {"A": ["B"], "B": []}
+    state = spark.createDataFrame([("A", 0.5, ["B"]), ("B", 0.25, [])], "title string, rank double, links array<string>")
+    write_rank_state(state, str(tmp_path / "rs"))
+    back = {r["title"]: (r["rank"], r["links"]) for r in read_rank_state(spark, str(tmp_path / "rs")).collect()}
+    assert back == {"A": (0.5, ["B"]), "B": (0.25, [])}
