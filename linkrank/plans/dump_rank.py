@@ -75,8 +75,7 @@ def publish_results(ranking: DumpRanking, out: str, factor: float = REPORT_FACTO
     paths = {
         "outlink": write_single_file(lists.select("title", adjacency_line(F.col("title"), F.col("out_links")).alias("line")),
                                      [F.col("title")], folder, OUTLINK_FILE),
-        "n": write_single_file(spark.range(1).select(F.lit(0).alias("k"), count_line(F.lit(ranking.n)).alias("line")),
-                               [F.col("k")], folder, COUNT_FILE),
+        "n": write_single_file(spark.range(1).select(count_line(F.lit(ranking.n)).alias("line")), [], folder, COUNT_FILE),
     }
     last = len(ranking.states) - 1
     for key, t, name in (("iter1", 1, ITER1_FILE), ("iter8", last, ITER8_FILE)):
@@ -94,7 +93,7 @@ def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataF
     Columns: iteration, title, rank (32-bit float).
     """
     out = out or job_folder(spark, "rank_dump")
-    ranking = rank_blocks(page_records(spark, tables), folder=f"{out}/state")
+    ranking = rank_blocks(page_records(spark, tables))
     publish_results(ranking, out)
     return reports(ranking)
 
@@ -102,7 +101,7 @@ def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataF
 def export_results(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The exact lines of the four result files, numbered: file, position, line."""
     out = out or job_folder(spark, "export_results")
-    ranking = rank_blocks(page_records(spark, tables), folder=f"{out}/state")
+    ranking = rank_blocks(page_records(spark, tables))
     publish_results(ranking, out)
     lists = outlinks(ranking.clean.graph)
     outlink = with_positions(lists, [F.col("title")]).select(

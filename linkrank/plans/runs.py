@@ -18,7 +18,7 @@ from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32,
 from linkrank.operators.graph import Graph, drop_red_links
 from linkrank.operators.ordering import rank_order, with_positions
 from linkrank.operators.rank import initial_state, iterate, prepare_edges, report, snapshots
-from linkrank.session import job_folder
+from linkrank.session import cut_lineage, job_folder
 from linkrank.sources.text_files import (
     adjacency_line,
     count_value,
@@ -133,7 +133,7 @@ def merge_adjacency_runs(spark: SparkSession, tables: str, out: str | None = Non
 
 
 def _adjacency_setup(spark: SparkSession, tables: str):
-    merged = merged_lists(read_adjacency(spark, tables), RUN)
+    merged = cut_lineage(merged_lists(read_adjacency(spark, tables), RUN))
     graph, degrees = run_graph(merged, RUN)
     n = page_counts(merged, recorded_counts(spark, tables), RUN)
     pages = degrees.join(n, "run_name")
@@ -197,7 +197,7 @@ def rank_adjacency(spark: SparkSession, tables: str, out: str | None = None, ite
 
 def _saved_groups(spark: SparkSession, tables: str):
     """Merged saved states per (run, iteration), their graph and N."""
-    merged = merged_lists(read_rank_state(spark, tables), RUN_ITERATION, rank=True)
+    merged = cut_lineage(merged_lists(read_rank_state(spark, tables), RUN_ITERATION, rank=True))
     graph, degrees = run_graph(merged.drop("rank"), RUN_ITERATION)
     n = page_counts(merged, recorded_counts(spark, tables), RUN_ITERATION)
     pages = degrees.join(merged.select(*RUN_ITERATION, "title", "rank"), [*RUN_ITERATION, "title"]).join(n, list(RUN_ITERATION))

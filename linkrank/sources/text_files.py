@@ -128,11 +128,15 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], folder: str, na
 
     The sort runs range-partitioned in parallel and is materialised; one task
     then streams the sorted ranges into a single part file, which is moved to
-    its final name. Returns the file path.
+    its final name. With no ``order`` the rows are written as they come.
+    Returns the file path.
     """
     spark = lines.sparkSession
-    ranged = lines.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    sorted_lines = cut_lineage(ranged.select(F.col(line).alias("value")))
+    if order:
+        ranged = lines.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+        sorted_lines = cut_lineage(ranged.select(F.col(line).alias("value")))
+    else:
+        sorted_lines = lines.select(F.col(line).alias("value"))
     staging = f"{folder}/_staging_{name}"
     sorted_lines.coalesce(1).write.mode("errorifexists").text(staging)
     jvm = spark.sparkContext._jvm
