@@ -27,6 +27,10 @@ def build_session(master: str = "local[*]", partitions: int = 8, checkpoint_dir:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Streaming deduplication keeps every block id (nothing is dropped for
+        # lateness), so its state lives in RocksDB on local disk, not the heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
