@@ -119,11 +119,11 @@ def export_results(spark: SparkSession, tables: str, out: str | None = None) ->
     return result
 
 
-def rank_custom(spark: SparkSession, tables: str, iterations: int = 12, damping: float = 0.9,
-                factor: float = 3.0) -> DataFrame:
+def rank_custom(spark: SparkSession, tables: str, iterations: int = ITERATIONS, damping: float = DAMPING,
+                factor: float = REPORT_FACTOR) -> DataFrame:
     """Reports of the first and last iteration with a chosen step count, damping and report factor.
 
-    With iterations=8, damping=0.85 and factor=5.0 it equals ``rank_dump``.
+    With the defaults (8 steps, damping 0.85, factor 5) it equals ``rank_dump``.
     Columns: iteration, title, rank.
     """
     if iterations < 1:
@@ -134,6 +134,15 @@ def rank_custom(spark: SparkSession, tables: str, iterations: int = 12, damping:
     return reports(ranking, factor=factor, last=iterations)
 
 
+def rank_deep(spark: SparkSession, tables: str) -> DataFrame:
+    """A longer, less damped run: twelve steps at damping 0.9, reporting pages at 3/N or more.
+
+    More rank flows along links before the report, and the lower bar lists
+    more pages. Columns: iteration (1 and 12), title, rank.
+    """
+    return rank_custom(spark, tables, iterations=12, damping=0.9, factor=3.0)
+
+
 def rank_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every page's double rank after each step, iterations 0 (start) through 8.
 

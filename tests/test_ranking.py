@@ -154,3 +154,19 @@ def test_report_threshold_is_float32(spark, tmp_path):
     write_lines_table(spark, str(tmp_path / "t"), "count_lines", [("ck", "N=20")], "run_name string, line string")
     rows = runs.sort_rank_report(spark, str(tmp_path / "t"), str(tmp_path / "o")).collect()
     assert [r["title"] for r in rows] == ["P0"]
+
+
+def test_export_results_equals_published_files(spark, tmp_path):
+    tables = write_page_records(spark, str(tmp_path / "t"), _hub_dump())
+    out = str(tmp_path / "job")
+    rows = dump_rank.export_results(spark, tables, out).collect()
+    names = {"outlink": "PageRank.outlink.out", "n": "PageRank.n.out",
+             "iter1": "PageRank.iter1.out", "iter8": "PageRank.iter8.out"}
+    for key, name in names.items():
+        with open(os.path.join(out, "results", name)) as f:
+            lines = f.read().splitlines()
+        got = [r["line"] for r in sorted((r for r in rows if r["file"] == key), key=lambda r: r["position"])]
+        assert got == lines, key
+        assert [r["position"] for r in rows if r["file"] == key] and sorted(
+            r["position"] for r in rows if r["file"] == key) == list(range(1, len(lines) + 1))
+    assert [r["line"] for r in rows if r["file"] == "n"] == ["N=20"]

@@ -19,7 +19,7 @@ JOBS = {
     "calculate_n": (dump_jobs.calculate_n, dump_sql.CALCULATE_N_SQL),
     "inlinks": (dump_jobs.inlinks, dump_sql.INLINKS_SQL),
     "rank_dump": (dump_rank.rank_dump, dump_sql.RANK_DUMP_SQL),
-    "rank_custom": (dump_rank.rank_custom, dump_sql.RANK_CUSTOM_SQL),
+    "rank_deep": (dump_rank.rank_deep, dump_sql.RANK_CUSTOM_SQL),
     "rank_snapshots": (dump_rank.rank_snapshots, dump_sql.RANK_SNAPSHOTS_SQL),
     "rank_contributions": (dump_rank.rank_contributions, dump_sql.RANK_CONTRIBUTIONS_SQL),
     "rank_mass_per_iteration": (dump_rank.rank_mass_per_iteration, dump_sql.RANK_MASS_PER_ITERATION_SQL),
@@ -69,6 +69,13 @@ def test_job_matches_reference_sql(spark, name):
     same_as_sql(job(spark, tables), sql, tables, TOLERANT.get(name, 0.0))
 
 
+def test_custom_defaults_equal_flagship(spark):
+    tables = tables_at("sf0.01")
+    custom = sorted(tuple(r) for r in dump_rank.rank_custom(spark, tables).collect())
+    flagship = sorted(tuple(r) for r in dump_rank.rank_dump(spark, tables).collect())
+    assert custom == flagship
+
+
 @pytest.mark.parametrize("name", ["rank_dump", "build_link_graph", "rank_adjacency", "resume_rank_state"])
 def test_flagship_jobs_at_sf001(spark, name):
     job, sql = JOBS[name]
