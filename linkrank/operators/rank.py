@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DAMPING, REPORT_FACTOR, base_term, damped, f32, reported, share, start_rank
 from linkrank.functions.numeric import threshold as threshold_of
-from linkrank.session import cut_lineage, resume_or_cut, shuffle_partitions
+from linkrank.session import resume_or_cut, shuffle_partitions
 
 def initial_state(pages: DataFrame, keys: Sequence[str] = (), rank: Column | None = None) -> DataFrame:
     """Rank state from ``(keys..., title, out_degree, n)``: rank f32(1/N) unless ``rank`` is given."""
@@ -45,16 +45,14 @@ def partition_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Edges partitioned by source once, for reuse by every step.
+    """Edges hash-partitioned by source once and persisted, for reuse by every step.
 
-    The edges are first materialised on shared storage (the durable copy),
-    then hash-partitioned by source and persisted. Spark knows the
-    partitioning of a persisted plan, so each step shuffles only the per-page
-    side of its join and the edges never move again. Lost blocks are rebuilt
-    from the durable copy with one shuffle.
+    Spark knows the partitioning of a persisted plan, so each step shuffles
+    only the per-page side of its join and the edges never move again. Lost
+    blocks are rebuilt from the edges' own inputs, which callers keep durable
+    (a materialised extraction, or the source tables themselves).
     """
-    durable = cut_lineage(edges)
-    placed = partition_edges(durable, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    placed = partition_edges(edges, keys).persist(StorageLevel.MEMORY_AND_DISK)
     placed.count()
     return placed
 
