@@ -63,7 +63,8 @@ def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damp
     The state rows and the contribution rows are unioned and grouped by
     page once: a single partially aggregated shuffle instead of an
     aggregation followed by a join back onto the state. Extra state columns
-    are carried along. When the state has a ``steps_left`` column, only rows
+    are carried along; a ``change`` column receives |new rank - old rank|.
+    When the state has a ``steps_left`` column, only rows
     with steps left are advanced (and the count goes down), so graphs that
     need different step counts can share the same jobs; graphs never
     exchange shares, since keys separate them.
@@ -82,6 +83,9 @@ def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damp
         F.sum("c").alias("received"), *[F.max(c).alias(c) for c in carried])
     merged = merged.where(F.col("n").isNotNull())
     stepped = damped(base_term(F.col("n"), damping), F.col("received"), damping)
+    if "change" in state.columns:
+        # The previous rank is still at hand: keep how far each page moved.
+        merged = merged.withColumn("change", F.abs(stepped - F.col("rank")))
     if "steps_left" in state.columns:
         active = F.col("steps_left") > 0
         merged = merged.withColumn("rank", F.when(active, stepped).otherwise(F.col("rank"))).withColumn(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32, start_rank
 from linkrank.operators.graph import Graph, in_degrees, out_degrees, outlinks
 from linkrank.operators.ordering import rank_order, with_positions
-from linkrank.operators.rank import initial_state, iterate, l1_change, prepare_edges, report, snapshots
+from linkrank.operators.rank import initial_state, iterate, prepare_edges, report, snapshots
 from linkrank.plans.dump import CleanGraph, materialised_graph, page_records
 from linkrank.session import job_folder
 from linkrank.sources.text_files import (
@@ -45,10 +45,13 @@ class DumpRanking:
 
 
 def rank_graph(clean: CleanGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
-               folder: str | None = None, stop=None) -> DumpRanking:
+               folder: str | None = None, stop=None, track_change: bool = False) -> DumpRanking:
+    """Rank a materialised clean graph; with ``track_change`` each state keeps each page's move."""
     pages = out_degrees(clean.graph).withColumn("n", F.lit(clean.n).cast("long"))
-    states = iterate(initial_state(pages), clean.graph.edges, iterations, damping=damping,
-                     folder=folder, stop=stop)
+    state0 = initial_state(pages)
+    if track_change:
+        state0 = state0.withColumn("change", F.lit(None).cast("double"))
+    states = iterate(state0, clean.graph.edges, iterations, damping=damping, folder=folder, stop=stop)
     return DumpRanking(clean, states)
 
 
@@ -279,11 +282,11 @@ def rank_until_stable(spark: SparkSession, tables: str, tolerance: float = 1e-6,
     out = out or job_folder(spark, "rank_until_stable")
 
     def stop(t: int, previous: DataFrame, current: DataFrame) -> bool:
-        row = l1_change(previous, current).first()
-        return row is None or row["l1"] is None or row["l1"] < tolerance
+        l1 = current.agg(F.sum("change")).first()[0]
+        return l1 is None or l1 < tolerance
 
     clean = materialised_graph(page_records(spark, tables))
-    ranking = rank_graph(clean, iterations=max_steps, folder=f"{out}/state", stop=stop)
+    ranking = rank_graph(clean, iterations=max_steps, folder=f"{out}/state", stop=stop, track_change=True)
     steps = len(ranking.states) - 1
     return ranking.states[-1].select("title", "rank", F.lit(steps).cast("int").alias("steps"))
 
