@@ -1,10 +1,10 @@
 """Total orders over whole tables without funnelling rows through one task.
 
-``with_positions`` numbers rows 1, 2, 3, ... in a total order. A window
-without a partition would move every row into a single task; instead the
-rows are range-partitioned on the sort key, numbered within each range, and
-shifted by the sizes of the ranges before them. Only one count per range
-(as many numbers as there are partitions) reaches the Spark driver.
+``with_positions`` numbers rows 1, 2, 3, ... in a total order, over the
+whole table or within groups. A window over the whole table (or over one
+large group) would move all its rows into a single task; instead the rows
+are range-partitioned on the sort key, numbered within each range, and
+shifted by the sizes of the ranges before them.
 """
 
 from __future__ import annotations
@@ -21,28 +21,24 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Add a 1-based bigint ``name`` following ``order``, restarting per ``partition_by`` group.
 
-    With ``partition_by`` the numbering is an ordinary window per group. The
-    order must be total (unique per row) for the numbering to be unique.
+    Rows are range-partitioned on (group keys, order), numbered within each
+    range, and shifted by the sizes of the earlier ranges of the same group.
+    Those sizes come from a window over the per-(group, range) counts, a
+    table with at most one row per range and group, so neither a large group
+    nor the whole table ever lands in a single task. The order must be total
+    within a group (unique per row) for the numbering to be unique.
     """
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     spark = df.sparkSession
-    ranged = df.repartitionByRange(shuffle_partitions(spark), *order).withColumn(
+    keys = list(partition_by)
+    ranged = df.repartitionByRange(shuffle_partitions(spark), *[F.col(k) for k in keys], *order).withColumn(
         "_range", F.spark_partition_id())
     numbered = cut_lineage(ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))))
-    sizes = sorted(numbered.groupBy("_range").count().collect())
-    offsets, total = [], 0
-    for r, c in sizes:
-        offsets.append((int(r), total))
-        total += int(c)
-    if not offsets:
-        return numbered.drop("_range", "_local").withColumn(name, F.lit(None).cast("long"))
-    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
-    # One row per range partition: a size bound fixed by the partition count.
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))))
+    sizes = numbered.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(F.broadcast(offset_df), "_range")
+        numbered.join(offsets, [*keys, "_range"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_offset")
     )
