@@ -170,3 +170,17 @@ def test_export_results_equals_published_files(spark, tmp_path):
         assert [r["position"] for r in rows if r["file"] == key] and sorted(
             r["position"] for r in rows if r["file"] == key) == list(range(1, len(lines) + 1))
     assert [r["line"] for r in rows if r["file"] == "n"] == ["N=20"]
+
+
+def test_quarantine_keeps_rejected_blocks_unchanged(spark, tmp_path):
+    from linkrank.plans import graph_reports
+
+    # Made-up broken blocks: one cut short, one without a title, one with an empty title.
+    broken = ["  <page>\n    <title>Cut</title>\n    <text>[[A]]", "<page><text>[[A]]</text></page>\n",
+              "<page><title></title><text>x</text></page>"]
+    tables = write_page_records(spark, str(tmp_path / "t"), [page("A", "[[Cut]]"), *broken], repeat_first=True)
+    out = str(tmp_path / "q")
+    reasons = {r["record_id"]: r["reason"] for r in graph_reports.invalid_records(spark, tables, out).collect()}
+    assert reasons == {2: "unterminated", 3: "no_title", 4: "empty_title"}
+    kept = {r["record_id"]: r["xml"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert kept == {2: broken[0], 3: broken[1], 4: broken[2]}
