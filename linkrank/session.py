@@ -94,9 +94,18 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
 
 
 def resume_or_cut(df: DataFrame, path: str | None) -> DataFrame:
-    """Like ``cut_lineage``, but reuse ``path`` when an earlier run already completed it."""
-    if path is not None and is_complete_table(df.sparkSession, path):
-        return df.sparkSession.read.parquet(path)
+    """Like ``cut_lineage``, but reuse ``path`` when an earlier run already completed it.
+
+    A folder left half-written by a stopped run is never overwritten: the
+    caller is told to resume from the last complete iteration instead.
+    """
+    if path is not None:
+        spark = df.sparkSession
+        if is_complete_table(spark, path):
+            return spark.read.parquet(path)
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            raise FileExistsError(f"{path} holds an incomplete write; resume into a new folder")
     return cut_lineage(df, path)
 
 

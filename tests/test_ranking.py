@@ -184,3 +184,13 @@ def test_quarantine_keeps_rejected_blocks_unchanged(spark, tmp_path):
     assert reasons == {2: "unterminated", 3: "no_title", 4: "empty_title"}
     kept = {r["record_id"]: r["xml"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert kept == {2: broken[0], 3: broken[1], 4: broken[2]}
+
+
+def test_rerun_resumes_from_saved_iterations(spark, five_pages, tmp_path):
+    first = str(tmp_path / "s")
+    one = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, first).collect())
+    again = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, first).collect())
+    assert one == again
+    os.makedirs(str(tmp_path / "broken" / "state" / "iteration=0"))
+    with pytest.raises(FileExistsError, match="incomplete"):
+        dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "broken"))
