@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.llm.spans import HashIndex, binary_column, mixed, ranges, text_slices
-from linkrank.llm.wordpieces import WordCoder
+from linkrank.llm.wordpieces import WordCoder, tokenizer_file
 
 NONE = np.iinfo(np.int32).max
 WIDTHS = (2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
@@ -143,3 +144,9 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
 
     rows = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"))
     return rows.mapInArrow(encode, "id long, ids binary, decoded binary").withColumnRenamed("id", id_column)
+
+
+def document_round_trips(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the bytes that they decode to."""
+    coded = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer_file(tokenizer_folder, "byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
