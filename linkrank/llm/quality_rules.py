@@ -49,15 +49,18 @@ def repeated_words(tokens: Column, width: int = 5) -> Column:
         return bound(F.array_sort(again), lambda p: F.aggregate(
             F.transform(p, lambda x, k: F.coalesce(F.least(F.get(p, k + 1) - x, F.lit(width)), F.lit(width))), F.lit(0), lambda a, x: a + x))
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(tokens) - width), lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(width)]))
-    return F.when(F.size(tokens) <= width, 0).otherwise(bound(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))))
+    def windows(word: Column) -> Column:
+        every = F.transform(word, lambda w, i: F.xxhash64(w, *[F.get(word, i + k) for k in range(1, width)]))
+        return F.slice(every, 1, F.size(word) - width + 1)
 
+    return F.when(F.size(tokens) <= width, 0).otherwise(bound(F.transform(tokens, lambda w: F.xxhash64(w)), lambda word: bound(
+        windows(word), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))))
 
-def hashed_ngrams(text: Column, buckets: int = BUCKETS) -> Column:
-    """Buckets of all single tokens and pairs of neighbours. A token is a run of letters, digits or other marks."""
-    return bound(F.regexp_extract_all(text, F.lit(TOKENS), F.lit(0)), lambda t: F.concat(
-        F.transform(t, lambda x: F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int")),
-        F.transform(F.slice(t, 2, F.size(t)), lambda x, i: F.pmod(F.xxhash64(F.get(t, i), x), F.lit(buckets)).cast("int"))))
+
+def hashed_ngrams(text: Column) -> Column:
+    """Hashes of all single tokens and pairs of neighbours. A token is a run of letters, digits or other marks."""
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKENS), F.lit(0)), lambda t: F.hash(t))
+    return bound(tokens, lambda t: F.concat(t, F.transform(F.slice(t, 2, F.size(t)), lambda x, i: F.hash(F.get(t, i), x))))
 
 
 def trusted_sample(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
@@ -71,11 +74,11 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
 
     ``docs`` and ``trusted`` have ``doc_id``; ``trusted`` is small enough to broadcast. The trusted
     counts are smoothed by the corpus distribution at a hundredth of their total. Without trusted
-    texts all weights are 0. The result has ``buckets`` numbers, whatever the corpus.
+    texts all weights are 0. The result has ``buckets`` numbers (a power of two), whatever the corpus.
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-    grams = marked.select("good", F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
+    grams = marked.select("good", F.explode(hashed_ngrams(F.col("text"))).alias("ngram"))
+    counts = grams.groupBy(F.col("ngram").bitwiseAND(buckets - 1).alias("bucket")).agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
     every, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
     weights = [0.0] * buckets
     if good:
@@ -95,8 +98,8 @@ def judge(docs: DataFrame, weights: list[float], least_ratio: float = LEAST_RATI
     """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    ratio = bound(hashed_ngrams(text, len(weights)), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
-        F.aggregate(g, F.lit(0.0), lambda a, x: a + F.get(table, x)) / F.size(g)))
+    ratio = bound(hashed_ngrams(text), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
+        F.aggregate(g, F.lit(0.0), lambda a, x: a + F.get(table, x.bitwiseAND(len(weights) - 1))) / F.size(g)))
     counted = bound(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), repeated_words(w).cast("long").alias("n_repeat_words")))
     found = docs.withColumn("_counted", counted)
