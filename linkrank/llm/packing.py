@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linkrank.llm.spans import binary_column, ranges, text_slices
 from linkrank.llm.wordpieces import library_coder, tokenizer_file
@@ -100,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
     """
     kept = pieces.drop("sequence_id", "offset")
     columns = [c for c in kept.columns if kept.schema[c].dataType.simpleString() in ("bigint", "int")]
-    schema = kept.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*kept.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, base = BestFit(capacity, open_bins), TaskContext.get().partitionId() << 40

@@ -155,3 +155,25 @@ class HashIndex:
             found[wrong] = self.slots[slot[wrong]]
             wrong = wrong[(found[wrong] >= 0) & (self.keys[found[wrong]] != h[wrong])]
         return found
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``keys`` so that no group of equal keys is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        change = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            column = batch.column(key).to_numpy(zero_copy_only=False)
+            change[1:] |= column[1:] != column[:-1]
+            change[0] |= bool(held) and held[-1].column(key)[-1].as_py() != column[0]
+        starts = np.flatnonzero(change)
+        if len(starts):
+            held.append(batch.slice(0, int(starts[-1])))
+            yield pa.concat_batches(held)
+            held = [batch.slice(int(starts[-1]))]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
