@@ -9,7 +9,6 @@ does not depend on how Spark partitions the contributions.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +22,6 @@ def f32(col: Column) -> Column:
     return col.cast("float")
 
 
-def f32_value(x: float) -> float:
-    """Round a Python float to the nearest 32-bit float, kept as a Python float."""
-    return float(np.float32(x))
-
-
 def start_rank(n: Column) -> Column:
     """f32(1/N) as a double; null when N is 0."""
     return F.when(n > 0, f32(F.lit(1.0) / n).cast("double"))

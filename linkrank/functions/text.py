@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 through U+0020: what a "strip" removes from both ends of a
 # title, link or piece of a line (the classic trim of Java strings).
-_STRIP_RE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_STRIP_RE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # The six ASCII whitespace characters of the link rules: space, tab, newline,
 # vertical tab, form feed and carriage return.
 _WHITESPACE_RE = r"[ \t\n\x0B\f\r]"
@@ -29,7 +29,7 @@ def strip_controls(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for an empty string or one made only of characters up to U+0020."""
-    return F.regexp_like(col, F.lit(r"^[\x00-\x20]*$"))
+    return F.regexp_like(col, F.lit(r"\A[\x00-\x20]*\z"))
 
 
 def decode_entities(col: Column) -> Column:

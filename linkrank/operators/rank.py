@@ -136,16 +136,3 @@ def snapshots(states: Sequence[DataFrame], keys: Sequence[str] = (), which: Sequ
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def l1_change(previous: DataFrame, current: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys..., l1, max_change, moved) between two states of the same vertices."""
-    k = list(keys)
-    a = previous.select(*k, "title", F.col("rank").alias("r0"))
-    b = current.select(*k, "title", F.col("rank").alias("r1"))
-    diff = a.join(b, [*k, "title"])
-    return diff.groupBy(*k).agg(
-        F.sum(F.abs(F.col("r1") - F.col("r0"))).alias("l1"),
-        F.max(F.abs(F.col("r1") - F.col("r0"))).alias("max_change"),
-        F.count(F.when(f32(F.col("r1")) != f32(F.col("r0")), 1)).cast("long").alias("moved"),
-    )

@@ -91,8 +91,7 @@ def publish_results(ranking: DumpRanking, out: str, factor: float = REPORT_FACTO
 def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Flagship job: clean graph, page count and the iteration-1 and -8 reports of the dump.
 
-    Publishes ``PageRank.outlink.out``, ``PageRank.n.out``, ``PageRank.iter1.out``
-    and ``PageRank.iter8.out`` under ``out/results``.
+    Publishes the link graph, the page count and both reports under ``out/results``.
     Columns: iteration, title, rank (32-bit float).
     """
     out = out or job_folder(spark, "rank_dump")

@@ -39,7 +39,7 @@ def adjacency_line_issues(spark: SparkSession, tables: str) -> DataFrame:
         rest.isNull().alias("no_tab"),
         ((F.size(pieces) > 1) & F.exists(stripped, lambda p: p == "")).alias("blank_token"),
         F.exists(F.arrays_zip(pieces.alias("raw"), stripped.alias("clean")),
-                 lambda z: (z["clean"] != "") & (z["clean"] != z["raw"])).alias("padded_token"),
+                 lambda z: z["clean"] != z["raw"]).alias("padded_token"),
         F.array_contains(kept, title).alias("self_link"),
         (F.size(F.array_distinct(kept)) < F.size(kept)).alias("repeated_link"),
     )

@@ -227,7 +227,7 @@ WITH base AS (
 ), per_line AS (
   SELECT line_id,
          bool_or(s = '' AND npieces > 1) AS blank_token,
-         bool_or(s <> '' AND s <> p) AS padded_token,
+         bool_or(s <> p) AS padded_token,
          bool_or(s = title) AS self_link,
          count(s) FILTER (WHERE s <> '') > count(DISTINCT s) FILTER (WHERE s <> '') AS repeated_link
   FROM pieces GROUP BY line_id

@@ -18,9 +18,9 @@ from linkrank.session import cut_lineage, shuffle_partitions
 
 # A number as rank-state lines print it: optional sign, digits with an
 # optional fraction, optional exponent (1.0E-4), or Infinity, -Infinity, NaN.
-RANK_NUMBER_RE = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|-?Infinity|NaN)$"
+RANK_NUMBER_RE = r"\A([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|-?Infinity|NaN)\z"
 # A count file line: "N=" and decimal digits.
-COUNT_LINE_RE = r"^N=[0-9]+$"
+COUNT_LINE_RE = r"\AN=[0-9]+\z"
 
 
 def _pieces(rest: Column) -> Column:
@@ -68,7 +68,7 @@ def parse_rank_state(lines: DataFrame, line: str = "line") -> DataFrame:
     return (
         lines.where(rest.isNotNull() & F.regexp_like(field, F.lit(RANK_NUMBER_RE)))
         .withColumn("title", F.substring_index(col, "\t", 1))
-        .withColumn("rank", field.cast("double"))
+        .withColumn("rank", field.try_cast("double"))
         .withColumn("links", _pieces(after_rank))
         .drop(line)
     )
@@ -105,8 +105,8 @@ def adjacency_line(title: Column, links: Column) -> Column:
 
 
 def rank_state_line(title: Column, rank: Column, links: Column) -> Column:
-    """``title<TAB>rank<TAB>link...``, the rank in shortest float text."""
-    line = F.concat(title, F.lit("\t"), float_text(rank), F.lit("\t"), F.array_join(links, "\t"))
+    """``title<TAB>rank<TAB>link...``; reading the rank back gives the same double."""
+    line = F.concat(title, F.lit("\t"), rank.cast("double").cast("string"), F.lit("\t"), F.array_join(links, "\t"))
     return _checked(line, title, links)
 
 
@@ -171,6 +171,6 @@ def write_adjacency(adjacency: DataFrame, path: str, title: str = "title", links
 
 
 def write_rank_state(state: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``(title, rank, links)`` rows as rank-state lines, ranks in shortest float text."""
+    """Write ``(title, rank, links)`` rows as rank-state lines; the ranks read back unchanged."""
     lines = state.select(*partition_by, rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
     write_lines(lines, path, partition_by=partition_by)

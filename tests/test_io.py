@@ -14,6 +14,9 @@ from linkrank.functions.text import float_text
 from linkrank.sources.dump import scan_dump_files
 from linkrank.sources.text_files import (
     adjacency_line,
+    count_value,
+    parse_adjacency,
+    parse_rank_state,
     rank_state_line,
     read_adjacency,
     read_rank_state,
@@ -85,7 +88,7 @@ def test_rank_state_round_trip(spark, tmp_path):
     write_lines(df.select(rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line")), str(tmp_path / "rs"))
     back = {r["title"]: (r["rank"], r["links"]) for r in read_rank_state(spark, str(tmp_path / "rs")).collect()}
     for title, rank, links in rows:
-        assert np.float32(back[title][0]) == np.float32(rank) and back[title][1] == links
+        assert back[title][0] == rank and back[title][1] == links
 
 
 def _java_text(x: float) -> str:
@@ -131,3 +134,15 @@ def test_sink_helpers_round_trip(spark, tmp_path):
     write_rank_state(state, str(tmp_path / "rs"))
     back = {r["title"]: (r["rank"], r["links"]) for r in read_rank_state(spark, str(tmp_path / "rs")).collect()}
     assert back == {"A": (0.5, ["B"]), "B": (0.25, [])}
+
+
+@pytest.mark.parametrize("ending", ["\r", "\x85", "\u2028"])
+def test_line_endings_inside_a_field_are_no_end(spark, ending):
+    """Made-up lines that hold a character which some tools take for a line end."""
+    lines = spark.createDataFrame([(f"A\t0.5{ending}",), (f"B\t0.5{ending}\tC",)], "line string")
+    assert parse_rank_state(lines).count() == 0
+    counts = spark.createDataFrame([(f"N=10{ending}",)], "line string")
+    assert counts.select(count_value(F.col("line"))).first()[0] is None
+    blank = spark.createDataFrame([(ending,), (f"A\tB {ending}",)], "line string")
+    rows = {r["title"]: r["links"] for r in parse_adjacency(blank).collect()}
+    assert rows == ({"A": ["B"]} if ending == "\r" else {ending: [], "A": [f"B {ending}"]})

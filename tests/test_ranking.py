@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.plans.dump_rank import COUNT_FILE, ITER1_FILE, ITER8_FILE, OUTLINK_FILE
 from linkrank.plans import dump_jobs, dump_rank, runs
 from helpers import page, write_lines_table, write_page_records
 
@@ -64,10 +65,10 @@ def test_published_files(spark, five_pages, tmp_path):
     dump_rank.rank_dump(spark, five_pages, out)
     results = os.path.join(out, "results")
     assert sorted(n for n in os.listdir(results) if not n.startswith(".")) == [
-        "PageRank.iter1.out", "PageRank.iter8.out", "PageRank.n.out", "PageRank.outlink.out"]
-    with open(os.path.join(results, "PageRank.outlink.out")) as f:
+        ITER1_FILE, ITER8_FILE, COUNT_FILE, OUTLINK_FILE]
+    with open(os.path.join(results, OUTLINK_FILE)) as f:
         assert f.read().split("\n")[:5] == ["Alpha\tBeta_Two\tC&C", "Beta_Two\tC&C", "C&C\tAlpha\tDelta", "Delta\t", "Echo\t"]
-    with open(os.path.join(results, "PageRank.n.out")) as f:
+    with open(os.path.join(results, COUNT_FILE)) as f:
         assert f.read().strip() == "N=5"
     with pytest.raises(FileExistsError):
         dump_rank.publish_results(dump_rank.rank_blocks(spark.read.parquet(five_pages + "/page_records.parquet")), out)
@@ -92,7 +93,7 @@ def test_hub_graph_reports(spark, tmp_path):
     out = str(tmp_path / "job")
     report = dump_rank.rank_dump(spark, tables, out).orderBy("iteration", F.col("rank").desc()).collect()
     assert [(r["iteration"], r["title"]) for r in report] == [(1, "H"), (8, "G"), (8, "H")]
-    with open(os.path.join(out, "results", "PageRank.iter8.out")) as f:
+    with open(os.path.join(out, "results", ITER8_FILE)) as f:
         lines = f.read().splitlines()
     assert [line.split("\t")[0] for line in lines] == ["G", "H"]
     assert lines[0].split("\t")[1] == repr(float(np.float32(snaps[(8, "G")])))[:len(lines[0].split("\t")[1])]
@@ -160,8 +161,8 @@ def test_export_results_equals_published_files(spark, tmp_path):
     tables = write_page_records(spark, str(tmp_path / "t"), _hub_dump())
     out = str(tmp_path / "job")
     rows = dump_rank.export_results(spark, tables, out).collect()
-    names = {"outlink": "PageRank.outlink.out", "n": "PageRank.n.out",
-             "iter1": "PageRank.iter1.out", "iter8": "PageRank.iter8.out"}
+    names = {"outlink": OUTLINK_FILE, "n": COUNT_FILE,
+             "iter1": ITER1_FILE, "iter8": ITER8_FILE}
     for key, name in names.items():
         with open(os.path.join(out, "results", name)) as f:
             lines = f.read().splitlines()
