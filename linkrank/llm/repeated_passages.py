@@ -2,13 +2,16 @@
 
 A passage is a string of 200 bytes. It is addressed by the smallest hash of its 32-byte strings,
 so equal passages share an address wherever they stand, and neighbours mostly share theirs. Only
-stretches of text whose address occurs twice are compared, once for each distinct stretch.
+stretches of text whose address occurs twice are compared, once for each distinct stretch. In
+these, a suffix array decides which passages stand twice. It sorts two places of each passage whose
+hash came up again, so neither many copies nor many near copies make its input long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from linkrank.llm.spans import BYTE_VALUES, SpanHasher, binary_column, ranges, text_bytes, text_slices
+from linkrank.llm.spans import BYTE_VALUES, SpanHasher, binary_column, ranges, text_bytes, text_slices, whole_groups
+from linkrank.llm.suffix_order import suffix_array
 from linkrank.session import cut_lineage
 
 PASSAGE = 200
 GRAM = 32
 REACH = PASSAGE - GRAM + 1
 FILTER_BITS = 26
+PART_BYTES = 1 << 25  # text for each range of addresses, which one task compares at a time
+SORTED_BYTES = 1 << 16  # text of one suffix array; one address may need more
 U = np.uint64
 
 
@@ -69,22 +75,38 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, SpanHasher, np.ndarray, np.n
     return data, hasher, bounds, np.searchsorted(bounds, start, "right") - 1, least[start], start, end, twice
 
 
-def _addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(address: np.ndarray, part_bits: int) -> tuple[pa.Array, np.ndarray]:
+    """The ranges that hold some of the sorted addresses, and the boundaries between them."""
+    part = (address >> U(64 - part_bits)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    return pa.array(part[first]), np.append(first, len(part))
+
+
+def _each_part(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[list[np.ndarray]]:
+    """The joined columns of each range of addresses; ``batches`` are sorted by range."""
+    for whole in whole_groups(batches, ["part"]):
+        cuts = np.flatnonzero(np.diff(whole.column("part").to_numpy())) + 1
+        for a, b in pairwise([0, *cuts.tolist(), whole.num_rows]):
+            if a < b:
+                yield [np.frombuffer(b"".join(whole.column(c).slice(a, b - a).to_pylist()), t) for c, t in types.items()]
+
+
+def _addresses(batches: Iterator[pa.RecordBatch], part_bits: int) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         *_, address, _, _, twice = stretches(part.column("text"))
         address = np.sort(np.repeat(address, 1 + twice))
-        cuts = np.append(np.searchsorted(address, np.arange(256, dtype=np.uint64) << U(56)), len(address))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), binary_column(address, cuts)], ["part", "addresses"])
+        parts, cuts = _parts(address, part_bits)
+        yield pa.RecordBatch.from_arrays([parts, binary_column(address, cuts)], ["part", "addresses"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bits of the addresses that occur twice, as words of 64 bits."""
-    held = [x for b in batches for x in b.column("addresses").to_pylist()]
-    address = np.sort(np.frombuffer(b"".join(held), U))
-    bit = np.unique(address[1:][address[1:] == address[:-1]] >> U(64 - FILTER_BITS))
-    if len(bit):
-        word, first = np.unique(bit >> U(6), return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(np.bitwise_or.reduceat(U(1) << (bit & U(63)), first).view(np.int64))], ["word", "bits"])
+    for (address,) in _each_part(batches, {"addresses": U}):
+        address = np.sort(address)
+        bit = np.unique(address[1:][address[1:] == address[:-1]] >> U(64 - FILTER_BITS))
+        if len(bit):
+            word, first = np.unique(bit >> U(6), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(np.bitwise_or.reduceat(U(1) << (bit & U(63)), first).view(np.int64))], ["word", "bits"])
 
 
 def _is_repeated(bitmap: np.ndarray, address: np.ndarray) -> np.ndarray:
@@ -92,7 +114,7 @@ def _is_repeated(bitmap: np.ndarray, address: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> U(6)).astype(np.int64)] >> (bit & U(63))) & U(1) > 0
 
 
-def _send(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, part_bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct stretches of each slice whose address occurs twice, with their numbers."""
     for part in text_slices(batches, limit=1 << 21):
         data, hasher, _, _, address, start, end, _ = stretches(part.column("text"))
@@ -103,49 +125,81 @@ def _send(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.
         held, name, count = held[order], name[order], count[order]
         size = end[held] - start[held]
         text, ends = data[ranges(start[held], size)], np.concatenate([[0], np.cumsum(size)])
-        cuts = np.append(np.searchsorted(address[held], np.arange(256, dtype=np.uint64) << U(56)), len(held))
-        columns = [binary_column(x, cuts) for x in (name, count.astype(np.int32), size.astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), *columns, binary_column(text, ends[cuts])], ["part", "names", "counts", "sizes", "bytes"])
+        parts, cuts = _parts(address[held], part_bits)
+        columns = [binary_column(x, cuts) for x in (name, address[held], count.astype(np.int32), size.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([parts, *columns, binary_column(text, ends[cuts])], ["part", *STRETCH])
+
+
+STRETCH = {"names": U, "addresses": U, "counts": np.int32, "sizes": np.int32, "bytes": np.uint8}
+
+
+def standing_twice(data: np.ndarray, start: np.ndarray, address: np.ndarray) -> np.ndarray:
+    """Which of the passages that begin at ``start`` equal another of them, by the order of their suffixes.
+
+    Equal passages must have equal addresses, and those must be sorted. Neighbours in ``data`` share
+    their text. Runs of them are parted by a byte that UTF-8 lacks, so no match crosses from one to the next.
+    """
+    found = np.zeros(len(start), bool)
+    if not len(start):
+        return found
+    run = np.flatnonzero(np.concatenate([[True], (np.diff(start) != 1) | (np.diff(address) != 0)]))
+    passages = np.diff(np.append(run, len(start)))
+    size = passages + PASSAGE  # with the parting byte
+    ends = np.cumsum(size)
+    complete = np.append(np.flatnonzero(np.diff(address[run])) + 1, len(run))
+    a = 0
+    while a < len(run):
+        enough = np.searchsorted(ends[complete - 1], ends[a] - size[a] + SORTED_BYTES)
+        b = int(complete[min(enough, len(complete) - 1)])
+        at = ends[a:b] - size[a:b] - (ends[a] - size[a])
+        joined = np.full(int(size[a:b].sum()), 0xFF, np.uint8)
+        joined[ranges(at, size[a:b] - 1)] = data[ranges(start[run[a:b]], size[a:b] - 1)]
+        text = joined.tobytes()
+        equal = bytearray(len(text))
+        for i, k in pairwise(suffix_array(text)):
+            if text[i:i + PASSAGE] == text[k:k + PASSAGE]:
+                equal[i] = equal[k] = 1
+        found[run[a]:run[a] + passages[a:b].sum()] = np.frombuffer(equal, bool)[ranges(at, passages[a:b])]
+        a = b
+    return found
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of repeated passages in each distinct stretch, as first byte and end."""
-    parts = {c: [] for c in ("names", "counts", "sizes", "bytes")}
-    for b in batches:
-        for c in parts:
-            parts[c] += b.column(c).to_pylist()
-    name, count, size, data = (np.frombuffer(b"".join(parts.pop(c)), t) for c, t in (("names", U), ("counts", np.int32), ("sizes", np.int32), ("bytes", np.uint8)))
-    if not len(name):
-        return
-    begin = np.cumsum(size, dtype=np.int64) - size
-    _, first, same = np.unique(name, return_index=True, return_inverse=True)
-    times = np.bincount(same, count).astype(np.int64)
-    begin, size, name = begin[first], size[first].astype(np.int64), name[first]
-    passages = size - PASSAGE + 1
-    at = np.repeat(np.arange(len(name)), passages)
-    hashes = np.zeros(len(at), np.uint64)
-    ends = np.cumsum(passages)
-    k = 0
-    while k < len(name):  # a few MB at a time
-        to = max(k + 1, int(np.searchsorted(np.cumsum(size[k:]), 1 << 21)) + k)
-        hasher = SpanHasher(BYTE_VALUES[data[ranges(begin[k:to], size[k:to])]])
-        local = np.cumsum(size[k:to]) - size[k:to]
-        start = ranges(local, passages[k:to])
-        hashes[ends[k] - passages[k]:ends[to - 1]] = hasher(start, start + PASSAGE)
-        k = to
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    group = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    total = np.add.reduceat(times[at[order]], group)
-    again = np.zeros(len(at), bool)
-    again[order] = np.repeat(total > 1, np.diff(np.append(group, len(at))))
-    change = np.ones(len(at), bool)
-    change[1:] = (again[1:] != again[:-1]) | (at[1:] != at[:-1])
-    run = np.flatnonzero(change)
-    stop = np.append(run[1:], len(at))
-    run, stop = run[again[run]], stop[again[run]]
-    offset = (ends - passages)[at[run]]
-    yield pa.RecordBatch.from_arrays([pa.array(name[at[run]].view(np.int64)), pa.array(run - offset), pa.array(stop - offset + PASSAGE - 1)], ["stretch", "first", "last"])
+    for name, address, count, size, data in _each_part(batches, STRETCH):
+        begin = np.cumsum(size, dtype=np.int64) - size
+        _, first, same = np.unique(name, return_index=True, return_inverse=True)
+        times = np.bincount(same, count).astype(np.int64)
+        order = np.argsort(address[first], kind="stable")
+        first, times = first[order], times[order]
+        begin, size, name, address = begin[first], size[first].astype(np.int64), name[first], address[first]
+        passages = size - PASSAGE + 1
+        at = np.repeat(np.arange(len(name)), passages)
+        start = ranges(begin, passages)
+        hashes = np.zeros(len(at), np.uint64)
+        ends = np.cumsum(passages)
+        k = 0
+        while k < len(name):  # a few MB at a time
+            to = max(k + 1, int(np.searchsorted(np.cumsum(size[k:]), 1 << 21)) + k)
+            hasher = SpanHasher(BYTE_VALUES[data[ranges(begin[k:to], size[k:to])]])
+            local = ranges(np.cumsum(size[k:to]) - size[k:to], passages[k:to])
+            hashes[ends[k] - passages[k]:ends[to - 1]] = hasher(local, local + PASSAGE)
+            k = to
+        order = np.argsort(hashes, kind="stable")
+        group = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        places = np.diff(np.append(group, len(at)))
+        several = group[places > 1]
+        pair = np.sort(order[np.concatenate([several, several + 1])])
+        again = times[at] > 1  # the whole stretch stands twice
+        again[pair] |= standing_twice(data, start[pair], address[at[pair]])
+        again[order] = np.repeat(np.logical_or.reduceat(again[order], group), places)
+        change = np.ones(len(at), bool)
+        change[1:] = (again[1:] != again[:-1]) | (at[1:] != at[:-1])
+        run = np.flatnonzero(change)
+        stop = np.append(run[1:], len(at))
+        run, stop = run[again[run]], stop[again[run]]
+        offset = (ends - passages)[at[run]]
+        yield pa.RecordBatch.from_arrays([pa.array(name[at[run]].view(np.int64)), pa.array(run - offset), pa.array(stop - offset + PASSAGE - 1)], ["stretch", "first", "last"])
 
 
 def _locate(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -191,12 +245,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "h", "spans").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     text = rows.select(F.xxhash64("text").alias("h"), "text").where(F.octet_length("text") >= PASSAGE)
-    repeated = text.select("text").mapInArrow(_addresses, "part int, addresses binary").repartition("part").mapInArrow(_repeated, "word long, bits long")
+    size = text.select(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    part_bits = max(8, (size // PART_BYTES).bit_length())
+    addresses = text.select("text").mapInArrow(partial(_addresses, part_bits=part_bits), "part int, addresses binary")
+    repeated = addresses.repartition("part").sortWithinPartitions("part").mapInArrow(_repeated, "word long, bits long")
     table = repeated.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most 2**20 rows
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    sent = text.select("text").mapInArrow(partial(_send, bitmap=bitmap), "part int, names binary, counts binary, sizes binary, bytes binary")
-    found = cut_lineage(sent.repartition("part").mapInArrow(_compare, "stretch long, first long, last long"))
+    sent = text.select("text").mapInArrow(partial(_send, bitmap=bitmap, part_bits=part_bits), "part int, names binary, addresses binary, counts binary, sizes binary, bytes binary")
+    found = cut_lineage(sent.repartition("part").sortWithinPartitions("part").mapInArrow(_compare, "stretch long, first long, last long"))
     places = text.mapInArrow(partial(_locate, bitmap=bitmap), "h long, stretch long, at long").distinct()
     spans = places.join(found, "stretch").select("h", F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")).alias("span"))
     # A list has no more spans than its text has stretches.
