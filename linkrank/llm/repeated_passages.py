@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from linkrank.llm.spans import BYTE_VALUES, SpanHasher, binary_column, ranges, text_bytes, text_slices, whole_groups
+from linkrank.llm.spans import BYTE_VALUES, SpanHasher, binary_column, mixed, ranges, text_bytes, text_slices, whole_groups
 from linkrank.llm.suffix_order import suffix_array
 from linkrank.session import cut_lineage
 
@@ -72,7 +72,8 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, SpanHasher, np.ndarray, np.n
     first = np.append(begins, n)[np.searchsorted(begins, start)]
     last = np.concatenate([[-1], ends])[np.searchsorted(ends, end - PASSAGE, "right")]
     twice = (first <= end - PASSAGE) & (last >= start) & (first != last + REACH - 1)
-    return data, hasher, bounds, np.searchsorted(bounds, start, "right") - 1, least[start], start, end, twice
+    # Minima are small; mixed again, addresses spread evenly over ranges and filter bits.
+    return data, hasher, bounds, np.searchsorted(bounds, start, "right") - 1, mixed(least[start]), start, end, twice
 
 
 def _parts(address: np.ndarray, part_bits: int) -> tuple[pa.Array, np.ndarray]:
