@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,7 +78,7 @@ def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
     if path is None:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
-    df.write.mode("errorifexists").parquet(path)
+    publish_whole(df.sparkSession, path, df.write.parquet)
     return df.sparkSession.read.parquet(path)
 
 
@@ -93,19 +94,25 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def resume_or_cut(df: DataFrame, path: str | None) -> DataFrame:
-    """Like ``cut_lineage``, but reuse ``path`` when an earlier run already completed it.
+def publish_whole(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then rename it to ``path``.
 
-    A folder left half-written by a stopped run is never overwritten: the
-    caller is told to resume from the last complete iteration instead.
+    A job stopped during the write leaves ``path`` absent, so a rerun just writes it again. What the
+    stopped attempt left stays in its ``_attempt-...`` folder, which Spark's readers pass over.
     """
-    if path is not None:
-        spark = df.sparkSession
-        if is_complete_table(spark, path):
-            return spark.read.parquet(path)
-        fs, p = _fs(spark, path)
-        if fs.exists(p):
-            raise FileExistsError(f"{path} holds an incomplete write; resume into a new folder")
+    attempt = f"{path.rstrip('/').rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    write(attempt)
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(f"{path} already exists")
+    if not fs.rename(_fs(spark, attempt)[1], target):
+        raise OSError(f"cannot rename {attempt} to {path}")
+
+
+def resume_or_cut(df: DataFrame, path: str | None) -> DataFrame:
+    """Like ``cut_lineage``, but reuse ``path`` when an earlier run already completed it."""
+    if path is not None and is_complete_table(df.sparkSession, path):
+        return df.sparkSession.read.parquet(path)
     return cut_lineage(df, path)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank import session
 from linkrank.plans.dump_rank import COUNT_FILE, ITER1_FILE, ITER8_FILE, OUTLINK_FILE
 from linkrank.plans import dump_jobs, dump_rank, runs
 from helpers import page, write_lines_table, write_page_records
@@ -192,6 +193,22 @@ def test_rerun_resumes_from_saved_iterations(spark, five_pages, tmp_path):
     one = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, first).collect())
     again = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, first).collect())
     assert one == again
-    os.makedirs(str(tmp_path / "broken" / "state" / "iteration=0"))
-    with pytest.raises(FileExistsError, match="incomplete"):
-        dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "broken"))
+
+
+def test_a_job_stopped_during_a_write_resumes(spark, five_pages, tmp_path, monkeypatch):
+    want = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "whole")).collect())
+    written = []
+
+    def stop_in_the_fourth(spark, path, write):
+        written.append(path)
+        if len(written) == 4:
+            os.makedirs(os.path.join(os.path.dirname(path), "_attempt-stopped", "_temporary"))
+            raise KeyboardInterrupt
+        publish(spark, path, write)
+
+    publish = session.publish_whole
+    monkeypatch.setattr(session, "publish_whole", stop_in_the_fourth)
+    with pytest.raises(KeyboardInterrupt):
+        dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "stopped"))
+    again = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "stopped")).collect())
+    assert again == want and len(written) == len(set(written)) + 1
