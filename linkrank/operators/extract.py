@@ -97,15 +97,10 @@ def parse_pages(pages: DataFrame, body_col: str = "body", title_col: str = "titl
     )
 
 
-def extract_links(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per kept link: the page's columns (without the body), ``position`` and ``target``.
-
-    ``position`` is 1-based among the record's kept links.
-    """
-    keep = [c for c in pages.columns if c != body_col]
-    return pages.select(
-        *keep, F.posexplode(link_targets(F.col(body_col))).alias("position", "target")
-    ).withColumn("position", (F.col("position") + 1).cast("int"))
+def number_targets(pages: DataFrame) -> DataFrame:
+    """One row per element of ``targets``, with its 1-based ``position``."""
+    keep = [c for c in pages.columns if c != "targets"]
+    return pages.select(*keep, F.posexplode("targets").alias("position", "target")).withColumn("position", (F.col("position") + 1).cast("int"))
 
 
 def rejected_link_counts(body_col: Column) -> list[Column]:

@@ -5,13 +5,13 @@ every edge ``u -> v`` (a repeated edge each time), the share
 ``f32(f32(r(u)) / outdeg(u))``. A page without out-links passes nothing on,
 and ranks are never renormalised, so rank mass leaks through dangling pages.
 
-Plan per step: the edges, hash-partitioned by source once and kept, join the
-rank state in a shuffled hash join built on the state side (one row per
-page); only that side is shuffled, and the edges are never broadcast or moved
-again; the
-contributions and the state rows are then unioned and summed by page with a
-map-side partial aggregation, so hub targets are combined before the one
-shuffle of the step, whose size is bounded by the number of distinct edges.
+Plan per step: the edges, partitioned by source once and kept, join the rank
+state; only the state side moves. A source with very many edges is dealt over
+several slices, and its one share row is copied to each, so no partition holds
+all edges of a hot page. The contributions and the state rows are then unioned
+and summed by page with a map-side partial aggregation, so hub targets are
+combined before the one shuffle of the step, whose size is bounded by the
+number of distinct edges.
 Each step's state is materialised on shared storage so lineage stays one step
 long and a lost executor costs one step.
 """
@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DAMPING, REPORT_FACTOR, base_term, damped, f32, reported, share, start_rank
 from linkrank.functions.numeric import threshold as threshold_of
-from linkrank.session import resume_or_cut, shuffle_partitions
+from linkrank.session import claim_folder, resume_or_cut, shuffle_partitions
+
+# Distinct edges of one source that may share a partition; more are dealt over slices.
+SLICE_EDGES = 100_000
+
 
 def initial_state(pages: DataFrame, keys: Sequence[str] = (), rank: Column | None = None) -> DataFrame:
     """Rank state from ``(keys..., title, out_degree, n)``: rank f32(1/N) unless ``rank`` is given."""
@@ -40,19 +44,25 @@ def partition_state(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return state.repartition(shuffle_partitions(state.sparkSession), *keys, "title")
 
 
-def partition_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return edges.repartition(shuffle_partitions(edges.sparkSession), *keys, "src")
+def slice_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_EDGES) -> DataFrame:
+    """Add ``slice``: 0 for most edges, else the part of a hot source's edges that the target falls in."""
+    k = list(keys)
+    hot = edges.groupBy(*k, "src").agg(F.ceil(F.count(F.lit(1)) / size).alias("slices")).where("slices > 1")
+    number = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("slices")), F.lit(0))
+    return edges.join(hot, [*k, "src"], "left").withColumn("slice", number.cast("int")).drop("slices")
 
 
-def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Edges hash-partitioned by source once and persisted, for reuse by every step.
+def prepare_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_EDGES) -> DataFrame:
+    """Edges partitioned by source and slice once and persisted, for reuse by every step.
 
     Spark knows the partitioning of a persisted plan, so each step shuffles
     only the per-page side of its join and the edges never move again. Lost
     blocks are rebuilt from the edges' own inputs, which callers keep durable
     (a materialised extraction, or the source tables themselves).
     """
-    placed = partition_edges(edges, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    place = [*keys, "src", "slice"]
+    placed = slice_edges(edges, keys, size).repartition(shuffle_partitions(edges.sparkSession), *place)
+    placed = placed.sortWithinPartitions(*place).persist(StorageLevel.MEMORY_AND_DISK)
     placed.count()
     return placed
 
@@ -60,10 +70,11 @@ def prepare_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
     """One synchronous step. ``edges`` must only hold targets that are vertices of ``state``.
 
+    ``last_slice`` in the state is the highest slice that holds edges of the page.
     The state rows and the contribution rows are unioned and grouped by
     page once: a single partially aggregated shuffle instead of an
     aggregation followed by a join back onto the state. Extra state columns
-    are carried along; a ``change`` column receives |new rank - old rank|.
+    are carried along; a ``previous`` column receives the rank before the step.
     When the state has a ``steps_left`` column, only rows
     with steps left are advanced (and the count goes down), so graphs that
     need different step counts can share the same jobs; graphs never
@@ -72,10 +83,9 @@ def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damp
     k = list(keys)
     carried = [c for c in state.columns if c not in (*k, "title")]
     senders = state.where(F.col("out_degree") > 0).select(
-        *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"))
-    # Build the hash table on the per-page side: the edges are the large side
-    # and must never be broadcast or rebuilt into a table at every step.
-    contributions = edges.join(senders.hint("shuffle_hash"), [*k, "src"]).select(
+        *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"),
+        F.explode(F.sequence(F.lit(0), F.col("last_slice"))).alias("slice"))
+    contributions = edges.join(senders, [*k, "src", "slice"]).select(
         *k, F.col("dst").alias("title"), (F.col("share").cast("double") * F.col("mult")).alias("c"),
         *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried])
     pages = state.select(*k, "title", F.lit(0.0).alias("c"), *carried)
@@ -83,20 +93,23 @@ def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damp
         F.sum("c").alias("received"), *[F.max(c).alias(c) for c in carried])
     merged = merged.where(F.col("n").isNotNull())
     stepped = damped(base_term(F.col("n"), damping), F.col("received"), damping)
-    if "change" in state.columns:
-        # The previous rank is still at hand: keep how far each page moved.
-        merged = merged.withColumn("change", F.abs(stepped - F.col("rank")))
+    changed = {"rank": stepped}
+    if "previous" in state.columns:
+        changed["previous"] = F.col("rank")
     if "steps_left" in state.columns:
-        active = F.col("steps_left") > 0
-        merged = merged.withColumn("rank", F.when(active, stepped).otherwise(F.col("rank"))).withColumn(
-            "steps_left", F.greatest(F.col("steps_left") - 1, F.lit(0)))
-    else:
-        merged = merged.withColumn("rank", stepped)
-    return merged.select(*state.columns)
+        changed["rank"] = F.when(F.col("steps_left") > 0, stepped).otherwise(F.col("rank"))
+        changed["steps_left"] = F.greatest(F.col("steps_left") - 1, F.lit(0))
+    return merged.withColumns(changed).select(*state.columns)
+
+
+def _fingerprint(table: DataFrame) -> str:
+    """Number of rows and sum of row hashes: the same for the same rows in any order."""
+    row_hash = F.xxhash64(*sorted(table.columns)).cast("decimal(28,0)")
+    return ":".join(str(v) for v in table.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
 
 
 def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence[str] = (),
-            damping: float = DAMPING, folder: str | None = None,
+            damping: float = DAMPING, folder: str | None = None, settings: Sequence[object] = (),
             stop: Callable[[int, DataFrame, DataFrame], bool] | None = None) -> list[DataFrame]:
     """Run up to ``iterations`` steps; return the materialised states 0..t.
 
@@ -104,12 +117,18 @@ def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence
     materialised once, since every step reads them. With a ``folder``, state t
     is written to ``folder/iteration=t`` as Parquet before step t+1 starts, and
     a rerun with the same folder reads the iterations already complete instead
-    of computing them again. ``stop(t, previous, current)`` may end the loop
-    early.
+    of computing them again. The folder is bound to the graph, the start ranks,
+    the damping and the caller's ``settings``: with others it is refused.
+    ``stop(t, previous, current)`` may end the loop early.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     k = list(keys)
+    if folder is not None:
+        made_from = [_fingerprint(state0), _fingerprint(edges.drop("slice")), damping, *settings]
+        claim_folder(state0.sparkSession, folder, " ".join(map(str, made_from)))
+    hot = edges.where("slice > 0").groupBy(*k, F.col("src").alias("title")).agg(F.max("slice").alias("last_slice"))
+    state0 = state0.join(hot, [*k, "title"], "left").withColumn("last_slice", F.coalesce("last_slice", F.lit(0)))
 
     def keep(df: DataFrame, t: int) -> DataFrame:
         return resume_or_cut(df, None if folder is None else f"{folder}/iteration={t}")
@@ -128,10 +147,10 @@ def report(state: DataFrame, keys: Sequence[str] = (), factor: float = REPORT_FA
         *keys, "title", f32(F.col("rank")).alias("rank"))
 
 
-def snapshots(states: Sequence[DataFrame], keys: Sequence[str] = (), which: Sequence[int] | None = None) -> DataFrame:
-    """(keys..., iteration, title, rank) for the chosen iterations (all by default)."""
-    chosen = range(len(states)) if which is None else which
-    parts = [states[t].select(*keys, F.lit(t).cast("int").alias("iteration"), "title", "rank") for t in chosen]
+def snapshots(states: Sequence[DataFrame], keys: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+    """(keys..., iteration, title, rank, more...) for all iterations."""
+    parts = [s.select(*keys, F.lit(t).cast("int").alias("iteration"), "title", "rank", *more)
+             for t, s in enumerate(states)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

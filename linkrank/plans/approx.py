@@ -49,15 +49,15 @@ def approx_top_cited_pages(spark: SparkSession, tables: str, k: int = 100) -> Da
     """The most cited pages from one scan, without building the graph or its lists.
 
     Mentions are counted per target with a map-side partial count (a copy of
-    a block counts once); only the counts are checked against the page set,
-    one row per target, and the ``k`` largest kept. Counts are exact, so they
+    a block counts once), and the same grouping sees whether the target is a
+    page's title; the ``k`` largest are kept. Counts are exact, so they
     are within any error bound. Columns: title, in_degree_estimate.
     """
     table = mentions(page_records(spark, tables))
-    links = table.where(F.col("target").isNotNull() & (F.col("target") != F.col("title")))
-    counts = links.groupBy(F.col("target").alias("title")).agg(
-        F.count_distinct("record_id").alias("cited"))
-    pages = table.where(F.col("k") == 0).select("title").distinct()
-    cited = counts.join(pages, "title", "left_semi")
-    return cited.orderBy(F.col("cited").desc(), F.col("title")).limit(k).select(
+    is_page = F.col("k") == 0
+    named = table.where(is_page | (F.col("target") != F.col("title"))).select(
+        F.when(is_page, F.col("title")).otherwise(F.col("target")).alias("title"), is_page.alias("is_page"),
+        F.when(~is_page, F.col("record_id")).alias("citing"))
+    cited = named.groupBy("title").agg(F.count_distinct("citing").alias("cited"), F.max("is_page").alias("is_page"))
+    return cited.where(F.col("is_page") & (F.col("cited") > 0)).orderBy(F.col("cited").desc(), F.col("title")).limit(k).select(
         "title", F.col("cited").cast("double").alias("in_degree_estimate"))

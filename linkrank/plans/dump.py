@@ -86,15 +86,18 @@ def mentions(blocks: DataFrame) -> DataFrame:
     )
 
 
-def graph_of_mentions(table: DataFrame) -> Graph:
-    """Clean graph from a mention table; copies of a record count once."""
-    vertices = table.select("title").distinct()
+def clean_graph(table: DataFrame, vertices: DataFrame) -> Graph:
+    """Clean graph of a mention table and its distinct titles; copies of a record count once."""
     links = table.where(F.col("target").isNotNull() & (F.col("target") != F.col("title")))
     edges = links.groupBy(F.col("title").alias("src"), F.col("target").alias("dst")).agg(
         F.count_distinct("record_id").alias("mult"))
     return drop_red_links(Graph(vertices, edges))
 
 
+def graph_of_mentions(table: DataFrame) -> Graph:
+    return clean_graph(table, table.select("title").distinct())
+
+
 def mention_table(blocks: DataFrame) -> DataFrame:
     """``mentions`` materialised, so every later use reads it instead of parsing the dump again."""
     return cut_lineage(mentions(blocks))
@@ -117,14 +120,13 @@ class CleanGraph:
     n: int
 
 
-def materialised_graph(blocks: DataFrame) -> CleanGraph:
-    """Scan the dump once, then keep vertices and source-partitioned edges.
+def materialised_graph(mention_rows: DataFrame) -> CleanGraph:
+    """Keep the mentions, the vertices and the source-partitioned edges, each computed once.
 
-    Only the extracted mentions are kept from the scan (never the block
-    text), so ranking reads a table far smaller than the dump.
+    Of a dump, only the extracted mentions are kept (never the block text),
+    so ranking reads a table far smaller than the dump.
     """
-    table = cut_lineage(mentions(blocks))
+    table = cut_lineage(mention_rows)
     vertices = cut_lineage(table.select("title").distinct())
-    raw = graph_of_mentions(table)
-    edges = prepare_edges(drop_red_links(Graph(vertices, raw.edges)).edges)
+    edges = prepare_edges(clean_graph(table, vertices).edges)
     return CleanGraph(Graph(vertices, edges), vertices.count())

@@ -40,8 +40,9 @@ def extract_links(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: record_id, title, position (1-based), target.
     """
-    pages = once_per_record(usable_pages(page_records(spark, tables)).select("record_id", "title", "body"))
-    return extract.extract_links(pages)
+    pages = usable_pages(page_records(spark, tables)).select(
+        "record_id", "title", extract.link_targets(F.col("body")).alias("targets"))
+    return extract.number_targets(once_per_record(pages))
 
 
 def parse_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -52,8 +53,9 @@ def parse_dump(spark: SparkSession, tables: str, out: str | None = None) -> Data
     """
     parsed = once_per_record(parsed_pages(page_records(spark, tables)).select("record_id", "title", "links"))
     out = out or job_folder(spark, "parse_dump")
-    write_lines(parsed.select(adjacency_line(F.col("title"), F.col("links")).alias("line")), f"{out}/adjacency")
-    return spark.read.parquet(_saved(parsed, f"{out}/records"))
+    saved = spark.read.parquet(_saved(parsed, f"{out}/records"))
+    write_lines(saved.select(adjacency_line(F.col("title"), F.col("links")).alias("line")), f"{out}/adjacency")
+    return saved
 
 
 def _saved(df: DataFrame, path: str) -> str:

@@ -17,12 +17,12 @@ from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32,
 from linkrank.operators.graph import Graph, in_degrees, out_degrees, outlinks
 from linkrank.operators.ordering import rank_order, with_positions
 from linkrank.operators.rank import initial_state, iterate, prepare_edges, report, snapshots
-from linkrank.plans.dump import CleanGraph, materialised_graph, page_records
-from linkrank.session import job_folder
+from linkrank.plans.dump import CleanGraph, materialised_graph, mentions, page_records
+from linkrank.session import job_folder, publish_whole, refuse_existing
+from linkrank.sources.dump import scan_dump_files
 from linkrank.sources.text_files import (
     adjacency_line,
     count_line,
-    ensure_new_folder,
     report_line,
     write_single_file,
 )
@@ -43,21 +43,26 @@ class DumpRanking:
     def n(self) -> int:
         return self.clean.n
 
+    def release(self) -> DumpRanking:
+        """Free the kept edges; the ranks are saved, and a later use of the graph computes its edges again."""
+        self.clean.graph.edges.unpersist()
+        return self
+
 
 def rank_graph(clean: CleanGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
                folder: str | None = None, stop=None, track_change: bool = False) -> DumpRanking:
-    """Rank a materialised clean graph; with ``track_change`` each state keeps each page's move."""
+    """Rank a materialised clean graph; with ``track_change`` each state keeps the ranks before its step."""
     pages = out_degrees(clean.graph).withColumn("n", F.lit(clean.n).cast("long"))
     state0 = initial_state(pages)
     if track_change:
-        state0 = state0.withColumn("change", F.lit(None).cast("double"))
+        state0 = state0.withColumn("previous", F.lit(None).cast("double"))
     states = iterate(state0, clean.graph.edges, iterations, damping=damping, folder=folder, stop=stop)
     return DumpRanking(clean, states)
 
 
 def rank_blocks(blocks: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING,
                 folder: str | None = None) -> DumpRanking:
-    return rank_graph(materialised_graph(blocks), iterations, damping, folder)
+    return rank_graph(materialised_graph(mentions(blocks)), iterations, damping, folder)
 
 
 def reports(ranking: DumpRanking, factor: float = REPORT_FACTOR, first: int = 1,
@@ -70,22 +75,31 @@ def reports(ranking: DumpRanking, factor: float = REPORT_FACTOR, first: int = 1,
 
 
 def publish_results(ranking: DumpRanking, out: str, factor: float = REPORT_FACTOR) -> dict[str, str]:
-    """Write the four result files under ``out/results``; refuses an existing folder."""
+    """Publish the four result files together as ``out/results``; refuses an existing folder."""
     spark = ranking.states[0].sparkSession
-    folder = f"{out}/results"
-    ensure_new_folder(spark, folder)
-    lists = outlinks(ranking.clean.graph)
-    paths = {
-        "outlink": write_single_file(lists.select("title", adjacency_line(F.col("title"), F.col("out_links")).alias("line")),
-                                     [F.col("title")], folder, OUTLINK_FILE),
-        "n": write_single_file(spark.range(1).select(count_line(F.lit(ranking.n)).alias("line")), [], folder, COUNT_FILE),
-    }
-    last = len(ranking.states) - 1
-    for key, t, name in (("iter1", 1, ITER1_FILE), ("iter8", last, ITER8_FILE)):
-        rep = report(ranking.states[t], factor=factor)
-        paths[key] = write_single_file(rep.select("title", "rank", report_line(F.col("title"), F.col("rank")).alias("line")),
-                                       rank_order(), folder, name)
-    return paths
+    results = f"{out}/results"
+    refuse_existing(spark, results)
+
+    def write(folder: str) -> None:
+        lists = outlinks(ranking.clean.graph)
+        write_single_file(lists.select("title", adjacency_line(F.col("title"), F.col("out_links")).alias("line")),
+                          [F.col("title")], folder, OUTLINK_FILE)
+        write_single_file(spark.range(1).select(count_line(F.lit(ranking.n)).alias("line")), [], folder, COUNT_FILE)
+        for t, name in ((1, ITER1_FILE), (-1, ITER8_FILE)):
+            rep = report(ranking.states[t], factor=factor)
+            write_single_file(rep.select("title", "rank", report_line(F.col("title"), F.col("rank")).alias("line")),
+                              rank_order(), folder, name)
+
+    publish_whole(spark, results, write)
+    files = {"outlink": OUTLINK_FILE, "n": COUNT_FILE, "iter1": ITER1_FILE, "iter8": ITER8_FILE}
+    return {key: f"{results}/{name}" for key, name in files.items()}
+
+
+def _rank_and_publish(blocks: DataFrame, out: str) -> DataFrame:
+    refuse_existing(blocks.sparkSession, f"{out}/results")
+    ranking = rank_blocks(blocks)
+    publish_results(ranking, out)
+    return reports(ranking.release())
 
 
 def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -94,10 +108,14 @@ def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataF
     Publishes the link graph, the page count and both reports under ``out/results``.
     Columns: iteration, title, rank (32-bit float).
     """
-    out = out or job_folder(spark, "rank_dump")
-    ranking = rank_blocks(page_records(spark, tables))
-    publish_results(ranking, out)
-    return reports(ranking)
+    return _rank_and_publish(page_records(spark, tables), out or job_folder(spark, "rank_dump"))
+
+
+def rank_dump_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """``rank_dump`` for XML dump files, plain or compressed. Each record in the files counts."""
+    records = scan_dump_files(spark, path).select(
+        F.monotonically_increasing_id().alias("record_id"), F.col("record").alias("xml"))
+    return _rank_and_publish(records, out or job_folder(spark, "rank_dump_files"))
 
 
 def export_results(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -133,7 +151,7 @@ def rank_custom(spark: SparkSession, tables: str, iterations: int = ITERATIONS,
     if not 0.0 <= damping <= 1.0:
         raise ValueError("damping must lie between 0 and 1")
     ranking = rank_blocks(page_records(spark, tables), iterations=iterations, damping=damping)
-    return reports(ranking, factor=factor, last=iterations)
+    return reports(ranking.release(), factor=factor, last=iterations)
 
 
 def rank_deep(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,7 +170,7 @@ def rank_snapshots(spark: SparkSession, tables: str, out: str | None = None) ->
     Columns: iteration, title, rank.
     """
     out = out or job_folder(spark, "rank_snapshots")
-    return snapshots(rank_blocks(page_records(spark, tables), folder=f"{out}/state").states)
+    return snapshots(rank_blocks(page_records(spark, tables), folder=f"{out}/state").release().states)
 
 
 def rank_contributions(spark: SparkSession, tables: str) -> DataFrame:
@@ -160,7 +178,7 @@ def rank_contributions(spark: SparkSession, tables: str) -> DataFrame:
 
     share = f32(f32(1/N) / out_degree(src)). Columns: src, dst, multiplicity, share.
     """
-    clean = materialised_graph(page_records(spark, tables))
+    clean = materialised_graph(mentions(page_records(spark, tables)))
     deg = out_degrees(clean.graph).withColumnRenamed("title", "src")
     start = start_rank(F.lit(clean.n).cast("long"))
     return clean.graph.edges.join(deg, "src").select(
@@ -173,9 +191,8 @@ def rank_mass_per_iteration(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: iteration, total, dangling, pages.
     """
-    ranking = rank_blocks(page_records(spark, tables))
-    deg = out_degrees(ranking.clean.graph)
-    snaps = snapshots(ranking.states).join(deg, "title")
+    ranking = rank_blocks(page_records(spark, tables)).release()
+    snaps = snapshots(ranking.states, more=["out_degree"])
     return snaps.groupBy("iteration").agg(
         F.sum("rank").alias("total"),
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
@@ -185,12 +202,11 @@ def rank_mass_per_iteration(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_change_per_iteration(spark: SparkSession, tables: str) -> DataFrame:
     """How far ranks move at each step: l1, max_change and moved (f32 differs) for 1..8."""
-    ranking = rank_blocks(page_records(spark, tables))
-    snaps = snapshots(ranking.states)
-    w = Window.partitionBy("title").orderBy("iteration")
-    prev = snaps.withColumn("previous", F.lag("rank").over(w)).where(F.col("iteration") >= 1)
+    clean = materialised_graph(mentions(page_records(spark, tables)))
+    ranking = rank_graph(clean, track_change=True).release()
+    steps = snapshots(ranking.states, more=["previous"]).where(F.col("iteration") >= 1)
     change = F.abs(F.col("rank") - F.col("previous"))
-    return prev.groupBy("iteration").agg(
+    return steps.groupBy("iteration").agg(
         F.sum(change).alias("l1"),
         F.max(change).alias("max_change"),
         F.count(F.when(f32(F.col("rank")) != f32(F.col("previous")), 1)).cast("long").alias("moved"),
@@ -275,17 +291,17 @@ def rank_until_stable(spark: SparkSession, tables: str, tolerance: float = 1e-6,
                       out: str | None = None) -> DataFrame:
     """Repeat the rank step until the l1 change drops below ``tolerance`` (at most ``max_steps``).
 
-    Each step's state is kept under ``out/state`` until the next is complete.
+    Each step's state is kept under ``out/state``, so a stopped run resumes.
     Columns: title, rank, steps.
     """
     out = out or job_folder(spark, "rank_until_stable")
 
     def stop(t: int, previous: DataFrame, current: DataFrame) -> bool:
-        l1 = current.agg(F.sum("change")).first()[0]
+        l1 = current.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         return l1 is None or l1 < tolerance
 
-    clean = materialised_graph(page_records(spark, tables))
-    ranking = rank_graph(clean, iterations=max_steps, folder=f"{out}/state", stop=stop, track_change=True)
+    clean = materialised_graph(mentions(page_records(spark, tables)))
+    ranking = rank_graph(clean, iterations=max_steps, folder=f"{out}/state", stop=stop, track_change=True).release()
     steps = len(ranking.states) - 1
     return ranking.states[-1].select("title", "rank", F.lit(steps).cast("int").alias("steps"))
 

@@ -18,7 +18,7 @@ from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32,
 from linkrank.operators.graph import Graph, drop_red_links
 from linkrank.operators.ordering import rank_order, with_positions
 from linkrank.operators.rank import initial_state, iterate, prepare_edges, report, snapshots
-from linkrank.session import cut_lineage, job_folder
+from linkrank.session import cut_lineage, job_folder, publish_once
 from linkrank.sources.text_files import (
     adjacency_line,
     count_value,
@@ -28,6 +28,7 @@ from linkrank.sources.text_files import (
     report_line,
     write_lines,
 )
+from linkrank.sources.text_files import read_adjacency as read_adjacency_files
 
 RUN = ("run_name",)
 RUN_ITERATION = ("run_name", "iteration")
@@ -47,33 +48,37 @@ def recorded_counts(spark: SparkSession, tables: str) -> DataFrame:
     return lines.select("run_name", count_value(F.col("line")).alias("recorded"))
 
 
-def merged_lists(lists: DataFrame, keys: tuple[str, ...], rank: bool = False) -> DataFrame:
+def merged_lists(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per (keys..., title): links of all its lines concatenated and sorted.
 
-    With ``rank`` the largest rank of the merged lines is kept too.
+    Only for jobs that write or return lists; ranking counts the links row by row.
     """
-    aggs = [F.sort_array(F.flatten(F.collect_list("links"))).alias("links")]
-    if rank:
-        aggs.append(F.max("rank").alias("rank"))
-    return lists.groupBy(*keys, "title").agg(*aggs)
+    return lines.groupBy(*keys, "title").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
 
 
-def run_graph(merged: DataFrame, keys: tuple[str, ...]) -> tuple[Graph, DataFrame]:
-    """Graph of merged lists and each page's out-degree (every link occurrence counts).
+def run_graph(lines: DataFrame, keys: tuple[str, ...]) -> tuple[Graph, DataFrame]:
+    """Graph of parsed lines and each page's out-degree (every link occurrence counts).
 
     Returns the graph, whose edges keep only targets that are titles of the
-    same run, and ``(keys..., title, out_degree)``.
+    same run, and ``(keys..., title, out_degree)``. Where lines carry a
+    ``rank``, each page keeps the largest of its lines.
     """
-    vertices = merged.select(*keys, "title")
-    mentions = merged.select(*keys, F.col("title").alias("src"), F.explode("links").alias("dst"))
+    rank = [F.max("rank").alias("rank")] if "rank" in lines.columns else []
+    pages = lines.groupBy(*keys, "title").agg(F.sum(F.size("links")).cast("long").alias("out_degree"), *rank)
+    mentions = lines.select(*keys, F.col("title").alias("src"), F.explode("links").alias("dst"))
     edges = mentions.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    degrees = merged.select(*keys, "title", F.size("links").cast("long").alias("out_degree"))
-    return drop_red_links(Graph(vertices, edges, keys)), degrees
+    return drop_red_links(Graph(pages.select(*keys, "title"), edges, keys)), pages
 
 
-def page_counts(merged: DataFrame, counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def counted_graph(lines: DataFrame, counts: DataFrame, keys: tuple[str, ...]) -> tuple[Graph, DataFrame]:
+    """``run_graph`` with each run's page count ``n`` beside its pages."""
+    graph, pages = run_graph(lines, keys)
+    return graph, pages.join(page_counts(pages, counts, keys), list(keys))
+
+
+def page_counts(pages: DataFrame, counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """(keys..., n): the run's recorded count when it is positive, else its number of titles."""
-    titles = merged.groupBy(*keys).agg(F.count(F.lit(1)).alias("titles"))
+    titles = pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("titles"))
     recorded = counts.where(F.col("recorded") > 0)
     return titles.join(recorded, "run_name", "left").select(
         *keys, F.coalesce("recorded", "titles").cast("long").alias("n"))
@@ -107,8 +112,7 @@ def adjacency_out_degree(spark: SparkSession, tables: str) -> DataFrame:
 
     Columns: run_name, title, out_degree, red_links.
     """
-    merged = merged_lists(read_adjacency(spark, tables), RUN)
-    graph, degrees = run_graph(merged, RUN)
+    graph, degrees = run_graph(read_adjacency(spark, tables), RUN)
     kept = graph.edges.groupBy("run_name", F.col("src").alias("title")).agg(F.sum("mult").alias("kept"))
     return degrees.join(kept, ["run_name", "title"], "left").select(
         "run_name", "title", "out_degree",
@@ -132,21 +136,14 @@ def merge_adjacency_runs(spark: SparkSession, tables: str, out: str | None = Non
     return saved
 
 
-def _adjacency_setup(spark: SparkSession, tables: str):
-    merged = cut_lineage(merged_lists(read_adjacency(spark, tables), RUN))
-    graph, degrees = run_graph(merged, RUN)
-    n = page_counts(merged, recorded_counts(spark, tables), RUN)
-    pages = degrees.join(n, "run_name")
-    return merged, graph, pages
-
-
 def init_rank_state(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Iteration 0 of every adjacency run: rank f32(1/N) and the page's merged links.
 
     Writes rank-state lines per run. Columns: run_name, title, rank, links.
     """
-    merged, _, pages = _adjacency_setup(spark, tables)
-    state = initial_state(pages, RUN).join(merged, ["run_name", "title"]).select("run_name", "title", "rank", "links")
+    lines = cut_lineage(read_adjacency(spark, tables))
+    _, pages = counted_graph(lines, recorded_counts(spark, tables), RUN)
+    state = initial_state(pages, RUN).join(merged_lists(lines, RUN), ["run_name", "title"]).select("run_name", "title", "rank", "links")
     out = out or job_folder(spark, "init_rank_state")
     state.write.mode("errorifexists").parquet(f"{out}/state")
     saved = spark.read.parquet(f"{out}/state")
@@ -162,13 +159,13 @@ def _write_reports(reports: DataFrame, keys: tuple[str, ...], path: str) -> None
         .sortWithinPartitions(*keys, *rank_order())
         .select(*keys, report_line(F.col("title"), F.col("rank")).alias("line"))
     )
-    write_lines(lines, path, partition_by=keys)
+    publish_once(reports.sparkSession, path, lambda folder: write_lines(lines, folder, partition_by=keys))
 
 
-def _write_states(states: DataFrame, merged: DataFrame, keys: tuple[str, ...], path: str) -> None:
-    lines = states.join(merged, [*RUN, "title"]).select(
+def _write_states(states: DataFrame, lists: DataFrame, keys: tuple[str, ...], path: str) -> None:
+    lines = states.join(lists, [*RUN, "title"]).select(
         *keys, rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
-    write_lines(lines, path, partition_by=keys)
+    publish_once(states.sparkSession, path, lambda folder: write_lines(lines, folder, partition_by=keys))
 
 
 def rank_adjacency(spark: SparkSession, tables: str, out: str | None = None, iterations: int = ITERATIONS,
@@ -178,41 +175,58 @@ def rank_adjacency(spark: SparkSession, tables: str, out: str | None = None, ite
     N is the run's count line when well formed and positive, else its number
     of pages. Out-degree counts every link occurrence; shares to pages outside
     the run are lost. Writes the per-run report files and every iteration's
-    rank state. Columns: run_name, iteration, title, rank.
+    rank state; a stopped job continues when run again with the same ``out``.
+    Columns: run_name, iteration, title, rank.
     """
-    out = out or job_folder(spark, "rank_adjacency")
-    merged, graph, pages = _adjacency_setup(spark, tables)
+    return _rank_runs(read_adjacency(spark, tables), recorded_counts(spark, tables),
+                      out or job_folder(spark, "rank_adjacency"), iterations, damping, factor)
+
+
+def rank_adjacency_files(spark: SparkSession, path: str, count_path: str | None = None, out: str | None = None,
+                         iterations: int = ITERATIONS, damping: float = DAMPING,
+                         factor: float = REPORT_FACTOR) -> DataFrame:
+    """``rank_adjacency`` for adjacency text files that hold one graph, and its ``N=`` file if there is one.
+
+    Columns: iteration, title, rank.
+    """
+    run = F.lit("files").alias("run_name")
+    lines = read_adjacency_files(spark, path).select(run, "title", "links")
+    counts = spark.range(0).select(run, F.col("id").alias("recorded"))
+    if count_path is not None:
+        counts = spark.read.text(count_path).agg(F.max(count_value(F.col("value"))).alias("recorded")).select(run, "recorded")
+    reports = _rank_runs(lines, counts, out or job_folder(spark, "rank_adjacency_files"), iterations, damping, factor)
+    return reports.drop("run_name")
+
+
+def _rank_runs(lines: DataFrame, counts: DataFrame, out: str, iterations: int, damping: float, factor: float) -> DataFrame:
+    lines = cut_lineage(lines)
+    graph, pages = counted_graph(lines, counts, RUN)
     edges = prepare_edges(graph.edges, RUN)
-    states = iterate(initial_state(pages, RUN), edges, iterations, RUN, damping, folder=f"{out}/state")
+    states = iterate(initial_state(pages, RUN), edges, iterations, RUN, damping, folder=f"{out}/state",
+                     settings=(iterations, factor))
+    edges.unpersist()
     parts = [report(states[t], RUN, factor).withColumn("iteration", F.lit(t).cast("int")) for t in sorted({1, iterations})]
     reports = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     reports = reports.select("run_name", "iteration", "title", "rank")
     _write_reports(reports, ("run_name", "iteration"), f"{out}/reports")
-    _write_states(snapshots(states, RUN), merged, ("iteration", "run_name"), f"{out}/rank_state")
+    _write_states(snapshots(states, RUN), merged_lists(lines, RUN), ("iteration", "run_name"), f"{out}/rank_state")
     return reports
 
 
 # -- saved rank states ---------------------------------------------------------------------
 
 
-def _saved_groups(spark: SparkSession, tables: str):
-    """Merged saved states per (run, iteration), their graph and N."""
-    merged = cut_lineage(merged_lists(read_rank_state(spark, tables), RUN_ITERATION, rank=True))
-    graph, degrees = run_graph(merged.drop("rank"), RUN_ITERATION)
-    n = page_counts(merged, recorded_counts(spark, tables), RUN_ITERATION)
-    pages = degrees.join(merged.select(*RUN_ITERATION, "title", "rank"), [*RUN_ITERATION, "title"]).join(n, list(RUN_ITERATION))
-    return merged, graph, pages
-
-
 def rank_iteration(spark: SparkSession, tables: str, out: str | None = None, damping: float = DAMPING) -> DataFrame:
     """Advance every saved iteration of every run by one step; writes the new rank-state lines.
 
     Columns: run_name, iteration (the new one), title, rank, links.
     """
-    merged, graph, pages = _saved_groups(spark, tables)
-    state0 = initial_state(pages, RUN_ITERATION, rank=F.col("rank"))
-    states = iterate(state0, prepare_edges(graph.edges, RUN_ITERATION), 1, RUN_ITERATION, damping)
-    stepped = states[1].join(merged.drop("rank"), [*RUN_ITERATION, "title"]).select(
+    lines = cut_lineage(read_rank_state(spark, tables))
+    graph, pages = counted_graph(lines, recorded_counts(spark, tables), RUN_ITERATION)
+    edges = prepare_edges(graph.edges, RUN_ITERATION)
+    states = iterate(initial_state(pages, RUN_ITERATION, rank=F.col("rank")), edges, 1, RUN_ITERATION, damping)
+    edges.unpersist()
+    stepped = states[1].join(merged_lists(lines, RUN_ITERATION), [*RUN_ITERATION, "title"]).select(
         "run_name", (F.col("iteration") + 1).cast("int").alias("iteration"), "title", "rank", "links")
     out = out or job_folder(spark, "rank_iteration")
     stepped.write.mode("errorifexists").parquet(f"{out}/state")
@@ -228,7 +242,7 @@ def sort_rank_report(spark: SparkSession, tables: str, out: str | None = None,
 
     Columns: run_name, iteration, title, rank, position.
     """
-    _, _, pages = _saved_groups(spark, tables)
+    _, pages = counted_graph(read_rank_state(spark, tables), recorded_counts(spark, tables), RUN_ITERATION)
     rows = pages.where(reported(F.col("rank"), threshold(F.col("n"), factor))).select(
         "run_name", "iteration", "title", f32(F.col("rank")).alias("rank"))
     ranked = with_positions(rows, rank_order(), partition_by=RUN_ITERATION)
@@ -245,22 +259,23 @@ def resume_rank_state(spark: SparkSession, tables: str, out: str | None = None,
 
     All runs step together; a run that started later stays frozen once it
     reaches ``target``. Writes every computed iteration's rank state and the
-    final report per run. Columns: run_name, title, rank, reported.
+    final report per run; a stopped job continues when run again with the same
+    ``out``. Columns: run_name, title, rank, reported.
     """
-    merged, graph, pages = _saved_groups(spark, tables)
-    last = pages.where(F.col("iteration") <= target).groupBy("run_name").agg(F.max("iteration").alias("last"))
-    start = pages.join(last, "run_name").where(F.col("iteration") == F.col("last")).withColumn(
-        "steps_left", F.lit(target) - F.col("last"))
+    saved = read_rank_state(spark, tables).where(F.col("iteration") <= target)
+    last = cut_lineage(saved.groupBy("run_name").agg(F.max("iteration").alias("last")))
+    lines = cut_lineage(saved.join(last.withColumnRenamed("last", "iteration"), ["run_name", "iteration"]))
+    graph, pages = counted_graph(lines, recorded_counts(spark, tables), RUN)
     steps_needed = int(last.agg(F.coalesce(F.max(F.lit(target) - F.col("last")), F.lit(0))).first()[0])
-    state0 = initial_state(start, RUN, rank=F.col("rank")).join(
-        start.select("run_name", "title", "steps_left", "last"), ["run_name", "title"])
-    edges = graph.edges.join(last, "run_name").where(F.col("iteration") == F.col("last")).drop("iteration", "last")
+    state0 = initial_state(pages, RUN, rank=F.col("rank")).join(last, "run_name").withColumn(
+        "steps_left", F.lit(target) - F.col("last"))
     out = out or job_folder(spark, "resume_rank_state")
-    states = iterate(state0, prepare_edges(edges, RUN), steps_needed, RUN, damping, folder=f"{out}/state")
+    edges = prepare_edges(graph.edges, RUN)
+    states = iterate(state0, edges, steps_needed, RUN, damping, folder=f"{out}/state", settings=(target, factor))
+    edges.unpersist()
     final = states[-1]
     result = final.select("run_name", "title", "rank",
                           reported(F.col("rank"), threshold(F.col("n"), factor)).alias("reported"))
-    links = merged.join(last, "run_name").where(F.col("iteration") == F.col("last")).select("run_name", "title", "links")
     computed = [
         states[t].where(F.col("last") + t <= target).select(
             "run_name", (F.col("last") + t).cast("int").alias("iteration"), "title", "rank")
@@ -270,7 +285,7 @@ def resume_rank_state(spark: SparkSession, tables: str, out: str | None = None,
         every = computed[0]
         for part in computed[1:]:
             every = every.unionByName(part)
-        _write_states(every, links, ("run_name", "iteration"), f"{out}/rank_state")
+        _write_states(every, merged_lists(lines, RUN), ("run_name", "iteration"), f"{out}/rank_state")
     _write_reports(report(final, RUN, factor), RUN, f"{out}/reports")
     return result
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, checkpoint_dir: str | None = None,
@@ -109,6 +110,27 @@ def publish_whole(spark: SparkSession, path: str, write: Callable[[str], object]
         raise OSError(f"cannot rename {attempt} to {path}")
 
 
+def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """``publish_whole``, unless an earlier run of the same job already completed ``path``."""
+    if not is_complete_table(spark, path):
+        publish_whole(spark, path, write)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise when ``path`` exists, as a job must not overwrite earlier results."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(f"output already exists: {path}")
+
+
+def claim_folder(spark: SparkSession, folder: str, made_from: str) -> None:
+    """Bind ``folder`` to what its tables are made from; raise when it holds the state of something else."""
+    path = f"{folder.rstrip('/')}_inputs"
+    publish_once(spark, path, spark.range(1).select(F.lit(made_from).alias("made_from")).write.parquet)
+    if spark.read.parquet(path).first()["made_from"] != made_from:
+        raise ValueError(f"{folder} holds saved steps of other input or settings; name a new folder")
+
+
 def resume_or_cut(df: DataFrame, path: str | None) -> DataFrame:
     """Like ``cut_lineage``, but reuse ``path`` when an earlier run already completed it."""
     if path is not None and is_complete_table(df.sparkSession, path):

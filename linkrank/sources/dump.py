@@ -13,6 +13,11 @@ Tags are matched as literal text: ``<page id="1">`` is not a start tag.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,16 +97,34 @@ def scan_dump_files(spark: SparkSession, path: str, start: str = START_TAG, end:
     at any byte position yields each record once: a split skips the partial
     record it begins in and reads past its end to finish its last one. A piece
     holding no end tag was never closed and yields nothing; text after the end
-    tag (indentation, ``</mediawiki>``) is dropped. ``dump_name`` is the file
-    name without a compression suffix. Files must begin outside a record.
+    tag (indentation, ``</mediawiki>``) is dropped, and so is all text before a
+    file's first start tag. ``dump_name`` is the file name without a compression
+    suffix.
     """
     if start == end:
         raise ValueError("start and end tags must differ")
     raw = spark.read.option("lineSep", start).text(path)
-    return (
-        raw.where(F.instr("value", end) > 0)
-        .select(
-            F.regexp_replace(F.col("_metadata.file_name"), _COMPRESSION_SUFFIX, "").alias("dump_name"),
-            F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("record"),
-        )
-    )
+    closed = F.instr("value", end) > 0
+    pieces = raw.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+        F.regexp_replace(F.col("_metadata.file_name"), _COMPRESSION_SUFFIX, "").alias("dump_name"),
+        F.when(closed, F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end))).alias("record"))
+    return pieces.mapInArrow(_after_first_start, "dump_name string, record string")
+
+
+def _after_first_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop unclosed pieces and the first piece of each file, which stands before any start tag.
+
+    Only the order of rows within a split tells which piece is first, and no built-in expression sees it.
+    """
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        split = batch.column("split").to_numpy()
+        new = np.append(last is None or split[0] != last, split[1:] != split[:-1])
+        last = split[-1]
+        header = new & batch.column("opens_file").to_numpy(zero_copy_only=False)
+        kept = pc.and_(pa.array(~header), batch.column("record").is_valid())
+        yield batch.select(["dump_name", "record"]).filter(kept)

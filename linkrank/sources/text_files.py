@@ -153,16 +153,6 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], folder: str, na
     return f"{folder}/{name}"
 
 
-def ensure_new_folder(spark: SparkSession, folder: str) -> None:
-    """Raise when ``folder`` exists, as a job must not overwrite earlier results."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        raise FileExistsError(f"output folder already exists: {folder}")
-    fs.mkdirs(path)
-
-
 def write_adjacency(adjacency: DataFrame, path: str, title: str = "title", links: str = "links",
                     partition_by: Sequence[str] = ()) -> None:
     """Write ``(title, links)`` rows as adjacency lines; an empty list keeps its trailing tab."""

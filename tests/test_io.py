@@ -55,6 +55,16 @@ def test_scan_is_split_safe(spark, tmp_path, split_bytes):
     assert _scan(spark, str(path), split_bytes) == sorted(EXPECTED_RECORDS)
 
 
+def test_text_before_the_first_start_tag_is_no_record(spark, tmp_path):
+    # Made-up headers that mention the end tag.
+    (tmp_path / "a.xml").write_text("<mediawiki> see </page> tag\n" + "<page>1</page>\n" * 3)
+    (tmp_path / "b.xml").write_text("</page><page>2</page> <page>cut")
+    (tmp_path / "c.xml").write_text("<page>3</page>")
+    (tmp_path / "d.xml").write_text("no record </page>")
+    for split_bytes in (16, 40, 128 * 1024 * 1024):
+        assert _scan(spark, str(tmp_path / "*.xml"), split_bytes) == ["<page>1</page>"] * 3 + ["<page>2</page>", "<page>3</page>"]
+
+
 @pytest.mark.parametrize("opener,suffix", [(gzip.open, ".gz"), (bz2.open, ".bz2")])
 def test_compressed_dumps(spark, tmp_path, opener, suffix):
     path = os.path.join(tmp_path, "dump.xml" + suffix)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank import session
+from linkrank.operators import graph, rank
 from linkrank.plans.dump_rank import COUNT_FILE, ITER1_FILE, ITER8_FILE, OUTLINK_FILE
 from linkrank.plans import dump_jobs, dump_rank, runs
 from helpers import page, write_lines_table, write_page_records
@@ -212,3 +213,65 @@ def test_a_job_stopped_during_a_write_resumes(spark, five_pages, tmp_path, monke
         dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "stopped"))
     again = sorted(tuple(r) for r in dump_rank.rank_snapshots(spark, five_pages, str(tmp_path / "stopped")).collect())
     assert again == want and len(written) == len(set(written)) + 1
+
+
+def test_hot_sources_are_dealt_over_slices(spark):
+    titles = ["Hub", *(f"P{i:03d}" for i in range(300))]
+    pairs = [("Hub", t) for t in titles[1:]] + [(t, "Hub") for t in titles[1:4]] + [("P000", "P001")]
+    vertices = spark.createDataFrame([(t,) for t in titles], "title string")
+    clean = graph.graph_from_pairs(vertices, spark.createDataFrame(pairs, "src string, dst string"))
+    state = rank.initial_state(graph.out_degrees(clean).withColumn("n", F.lit(len(titles))))
+
+    def ranks(edges):
+        return sorted((r["title"], r["rank"]) for r in rank.iterate(state, edges, 3)[-1].collect())
+
+    sliced = rank.prepare_edges(clean.edges, size=20)
+    sizes = [r["count"] for r in sliced.where("src = 'Hub'").groupBy("slice").count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 60
+    whole = rank.prepare_edges(clean.edges)
+    assert whole.where("slice > 0").count() == 0
+    got, want = ranks(sliced), ranks(whole)
+    assert [t for t, _ in got] == sorted(titles)
+    assert np.allclose([r for _, r in got], [r for _, r in want], rtol=1e-12)
+
+
+def test_saved_steps_of_other_input_are_refused(spark, five_pages, tmp_path):
+    out = str(tmp_path / "s")
+    dump_rank.rank_snapshots(spark, five_pages, out)
+    other = write_page_records(spark, str(tmp_path / "other"), _hub_dump())
+    with pytest.raises(ValueError, match="other input"):
+        dump_rank.rank_snapshots(spark, other, out)
+
+
+def test_adjacency_ranking_stopped_between_outputs_continues(spark, tmp_path, monkeypatch):
+    tables = _adjacency_tables(spark, str(tmp_path / "t"), ["A\tB\tC", "B\tA", "C\tA"], [])
+    out = str(tmp_path / "o")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(runs, "_write_states", stop)
+        with pytest.raises(KeyboardInterrupt):
+            runs.rank_adjacency(spark, tables, out, factor=1.0)
+    got = sorted(tuple(r) for r in runs.rank_adjacency(spark, tables, out, factor=1.0).collect())
+    assert got == sorted(tuple(r) for r in runs.rank_adjacency(spark, tables, str(tmp_path / "whole"), factor=1.0).collect())
+    assert got and spark.read.text(f"{out}/rank_state").count() == 27
+
+
+def test_files_rank_like_tables(spark, tmp_path):
+    tables = write_page_records(spark, str(tmp_path / "t"), _hub_dump())
+    dump = tmp_path / "dump.xml"
+    dump.write_text("<mediawiki>\n" + "".join(_hub_dump()) + "</mediawiki>\n")
+    want = sorted(tuple(r) for r in dump_rank.rank_dump(spark, tables, str(tmp_path / "d")).collect())
+    got = dump_rank.rank_dump_files(spark, str(dump), str(tmp_path / "f"))
+    assert want and sorted(tuple(r) for r in got.collect()) == want
+
+    lines = ["A\tB\tC", "B\tA", "C\tA", "D\t"]
+    (tmp_path / "adjacency.txt").write_text("\n".join(lines) + "\n")
+    (tmp_path / "count.txt").write_text("N=9\n")
+    for counts, count_file in (["N=9"], str(tmp_path / "count.txt")), ([], None):
+        table = _adjacency_tables(spark, str(tmp_path / f"a{len(counts)}"), lines, counts)
+        want = runs.rank_adjacency(spark, table, factor=1.0).drop("run_name")
+        got = runs.rank_adjacency_files(spark, str(tmp_path / "adjacency.txt"), count_file, factor=1.0)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
