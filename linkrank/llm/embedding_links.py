@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +42,12 @@ def unit_rows(column: pa.Array) -> np.ndarray:
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
-    """Add ``near``, the numbers of each vector's nearest pivots, nearest first."""
+    """Add ``near``, the numbers of each vector's nearest pivots, in any order."""
+    nearest = min(nearest, len(pivots))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = np.argsort(-(unit_rows(batch.column("v")) @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
+            close = np.argpartition(-(unit_rows(batch.column("v")) @ pivots.T), nearest - 1, axis=1)[:, :nearest].astype(np.int32)
             bounds = pa.array(np.arange(len(close) + 1, dtype=np.int32) * close.shape[1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, pa.array(close.ravel()))], [*batch.schema.names, "near"])
 
@@ -56,9 +56,9 @@ def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) ->
 
 def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Direct links and local roots of the vectors of each block pair."""
-    for batch in whole_groups(batches, ["p", "q", "i", "j"]):
-        column = {c: batch.column(c).to_numpy() for c in ("p", "q", "i", "j", "rep", "copies", "side")}
-        key = np.stack([column[c] for c in ("p", "q", "i", "j")], 1)
+    for batch in whole_groups(batches, ["p", "i", "j"]):
+        column = {c: batch.column(c).to_numpy() for c in ("p", "i", "j", "rep", "copies", "side")}
+        key = np.stack([column[c] for c in ("p", "i", "j")], 1)
         first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)]))
         unit, near = unit_rows(batch.column("v")), np.stack(batch.column("near").to_numpy(zero_copy_only=False))
         out = []
@@ -71,10 +71,14 @@ def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Rec
             a, b = np.nonzero(unit[x] @ unit[y].T >= cosine)
             a, b = x[a], y[b]
             a, b = (a, b) if cross else (a[a < b], b[a < b])
-            # Vectors that share several pivots meet in several lists; the list of the two smallest counts.
-            q = column["q"][at]
-            earlier = sum(((near[a, k] < q) & (near[a, k] == near[b, m])).astype(np.int64) for k in range(near.shape[1]) for m in range(near.shape[1]))
-            a, b = a[earlier == 1], b[earlier == 1]
+            # Vectors that share several pivots meet in several lists; the list of the smallest counts.
+            lower = np.where(near < column["p"][at], near, -1)
+            earlier = np.zeros(len(a), bool)
+            for k in range(near.shape[1]):
+                one = lower[a, k]
+                for m in range(near.shape[1]):
+                    earlier |= (one >= 0) & (one == lower[b, m])
+            a, b = a[~earlier], b[~earlier]
             if len(a):
                 n, root = to - at, local_roots(to - at, a - at, b - at)
                 links = np.bincount(a - at, column["copies"][b], n) + np.bincount(b - at, column["copies"][a], n)
@@ -90,9 +94,10 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     Returns one row per row: ``vec_id``, ``n_links`` (other rows with a cosine of ``cosine`` or
     more), ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (that is its own). Null,
     zero and empty vectors, those with null or non-finite components and those of a rarer length
-    link with nothing. Equal vectors are compared once. A vector is listed under each pair of its
-    4 nearest pivots, so two vectors meet if they share two of those; lists of more than ``block``
-    vectors are cut into blocks, and each pair of blocks is a group of its own.
+    link with nothing. Equal vectors are compared once. A vector is listed under each of its 4
+    nearest pivots, so two vectors meet if they share one of those; lists of more than ``block``
+    vectors are cut into blocks, and each pair of blocks is a group of its own. Where few pivots
+    lie far enough apart, all vectors meet.
     """
     v = F.col("v")
     good = F.size(v).__gt__(0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
@@ -106,13 +111,12 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
         return rows.select("vec_id", *alone)
     distinct = cut_lineage(rows.where("v IS NOT NULL").groupBy(*address).agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")))
     near = describe(distinct.select("rep", "copies", "v"), pick_pivots(distinct))
-    pairs = [F.struct(F.least(F.get("near", i), F.get("near", k)).alias("p"), F.greatest(F.get("near", i), F.get("near", k)).alias("q")) for i, k in combinations(range(NEAREST), 2)]
-    listed = near.withColumn("key", F.explode(F.filter(F.array(*pairs), lambda x: x["p"].isNotNull() & x["q"].isNotNull()))).select("rep", "copies", "v", "near", "key.*")
-    lists = listed.groupBy("p", "q").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = listed.join(lists, ["p", "q"]).withColumn("side", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    listed = near.withColumn("p", F.explode("near"))
+    lists = listed.groupBy("p").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    placed = listed.join(lists, "p").withColumn("side", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = ["p", "q", "i", "j"]
-    placed = placed.select("p", "q", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "rep", "copies", "v", "near")
+    group = ["p", "i", "j"]
+    placed = placed.select("p", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "rep", "copies", "v", "near")
     found = placed.repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(lambda b: _linked(b, cosine), "rep long, root long, links long")
     found = cut_lineage(found)
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
