@@ -14,8 +14,8 @@ from linkrank.llm.components import connected_components, local_roots
 from linkrank.llm.spans import whole_groups
 from linkrank.session import cut_lineage
 
-PIVOTS = 512
-NEAREST = 4
+PIVOTS = 1024
+NEAREST = 8
 COSINE = 0.9
 BLOCK = 2048
 
@@ -94,8 +94,9 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     Returns one row per row: ``vec_id``, ``n_links`` (other rows with a cosine of ``cosine`` or
     more), ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (that is its own). Null,
     zero and empty vectors, those with null or non-finite components and those of a rarer length
-    link with nothing. Equal vectors are compared once. A vector is listed under each of its 4
-    nearest pivots, so two vectors meet if they share one of those; lists of more than ``block``
+    link with nothing. Equal vectors are compared once. A vector is listed under each of its 8
+    nearest pivots, so two vectors meet if they share one of those (about 999 of 1000 pairs at a
+    cosine of 0.9, more of closer ones); lists of more than ``block``
     vectors are cut into blocks, and each pair of blocks is a group of its own. Where few pivots
     lie far enough apart, all vectors meet.
     """
