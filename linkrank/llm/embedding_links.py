@@ -41,33 +41,43 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
-    """Add ``near``, the numbers of each vector's nearest pivots, in any order."""
-    nearest = min(nearest, len(pivots))
+def describe(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int = NEAREST) -> DataFrame:
+    """Add ``size``, each vector's length, and ``near``, the numbers of its nearest pivots, in any order.
+
+    Pivots are given by length; vectors of a length without any all have number 0.
+    """
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = np.argpartition(-(unit_rows(batch.column("v")) @ pivots.T), nearest - 1, axis=1)[:, :nearest].astype(np.int32)
-            bounds = pa.array(np.arange(len(close) + 1, dtype=np.int32) * close.shape[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, pa.array(close.ravel()))], [*batch.schema.names, "near"])
+            sizes = batch.column("v").value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                close = np.zeros((part.num_rows, 1), np.int32)
+                if size in pivots:
+                    k = min(nearest, len(pivots[size]))
+                    close = np.argpartition(-(unit_rows(part.column("v")) @ pivots[size].T), k - 1, axis=1)[:, :k].astype(np.int32)
+                bounds = pa.array(np.arange(len(close) + 1, dtype=np.int32) * close.shape[1])
+                added = [pa.array(np.full(len(close), size, np.int32)), pa.ListArray.from_arrays(bounds, pa.array(close.ravel()))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "size", "near"])
 
-    return vectors.mapInArrow(order, StructType([*vectors.schema, StructField("near", ArrayType(IntegerType()))]))
+    return vectors.mapInArrow(order, StructType([*vectors.schema, StructField("size", IntegerType()), StructField("near", ArrayType(IntegerType()))]))
 
 
 def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Direct links and local roots of the vectors of each block pair."""
-    for batch in whole_groups(batches, ["p", "i", "j"]):
-        column = {c: batch.column(c).to_numpy() for c in ("p", "i", "j", "rep", "copies", "side")}
-        key = np.stack([column[c] for c in ("p", "i", "j")], 1)
+    for batch in whole_groups(batches, ["size", "p", "i", "j"]):
+        column = {c: batch.column(c).to_numpy() for c in ("size", "p", "i", "j", "rep", "copies", "side")}
+        key = np.stack([column[c] for c in ("size", "p", "i", "j")], 1)
         first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)]))
-        unit, near = unit_rows(batch.column("v")), np.stack(batch.column("near").to_numpy(zero_copy_only=False))
         out = []
         for at, to in zip(first.tolist(), [*first[1:].tolist(), len(key)]):
             if to - at < 2:
                 continue
-            left = np.arange(at, to)
+            unit = unit_rows(batch.column("v").slice(at, to - at))
+            near = np.stack(batch.column("near").slice(at, to - at).to_numpy(zero_copy_only=False))
+            rep, copies, side = (column[c][at:to] for c in ("rep", "copies", "side"))
             cross = column["i"][at] != column["j"][at]
-            x, y = (left[column["side"][at:to] == column[c][at]] if cross else left for c in ("i", "j"))
+            x, y = (np.flatnonzero(side == column[c][at]) if cross else np.arange(to - at) for c in ("i", "j"))
             a, b = np.nonzero(unit[x] @ unit[y].T >= cosine)
             a, b = x[a], y[b]
             a, b = (a, b) if cross else (a[a < b], b[a < b])
@@ -80,10 +90,10 @@ def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Rec
                     earlier |= (one >= 0) & (one == lower[b, m])
             a, b = a[~earlier], b[~earlier]
             if len(a):
-                n, root = to - at, local_roots(to - at, a - at, b - at)
-                links = np.bincount(a - at, column["copies"][b], n) + np.bincount(b - at, column["copies"][a], n)
+                n, root = to - at, local_roots(to - at, a, b)
+                links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
                 some = np.flatnonzero(links)
-                out.append((column["rep"][at + some], column["rep"][at + root[some]], links[some].astype(np.int64)))
+                out.append((rep[some], rep[root[some]], links[some].astype(np.int64)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["rep", "root", "links"])
 
@@ -93,31 +103,29 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
 
     Returns one row per row: ``vec_id``, ``n_links`` (other rows with a cosine of ``cosine`` or
     more), ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (that is its own). Null,
-    zero and empty vectors, those with null or non-finite components and those of a rarer length
-    link with nothing. Equal vectors are compared once. A vector is listed under each of its 8
+    zero and empty vectors and those with null or non-finite components link with nothing, and
+    others only with vectors of their length. Equal vectors are compared once. A vector is listed under each of its 8
     nearest pivots, so two vectors meet if they share one of those (about 999 of 1000 pairs at a
     cosine of 0.9, more of closer ones); lists of more than ``block``
     vectors are cut into blocks, and each pair of blocks is a group of its own. Where few pivots
-    lie far enough apart, all vectors meet.
+    lie far enough apart, or a length has at most ``block`` vectors, all vectors meet.
     """
     v = F.col("v")
     good = F.size(v).__gt__(0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
-    sizes = rows.where(good & F.col("vec_id").isNotNull()).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.coalesce(good & (F.size(v) == (sizes["n"] if sizes else 0)) & F.col("vec_id").isNotNull(), F.lit(False))
+    usable = F.coalesce(good & F.col("vec_id").isNotNull(), F.lit(False))
     address: list[Column] = [F.xxhash64("v").alias("h1"), F.hash("v").alias("h2")]
     rows = rows.select("vec_id", F.when(usable, v).alias("v"))
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if not sizes:
-        return rows.select("vec_id", *alone)
     distinct = cut_lineage(rows.where("v IS NOT NULL").groupBy(*address).agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")))
-    near = describe(distinct.select("rep", "copies", "v"), pick_pivots(distinct))
+    large = distinct.groupBy(F.size("v").alias("size")).count().where(F.col("count") > block).collect()
+    pivots = {r["size"]: pick_pivots(distinct.where(F.size("v") == r["size"])) for r in large}
+    near = describe(distinct.select("rep", "copies", "v"), pivots)
     listed = near.withColumn("p", F.explode("near"))
-    lists = listed.groupBy("p").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = listed.join(lists, "p").withColumn("side", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    lists = listed.groupBy("size", "p").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    placed = listed.join(lists, ["size", "p"]).withColumn("side", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = ["p", "i", "j"]
-    placed = placed.select("p", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "rep", "copies", "v", "near")
+    group = ["size", "p", "i", "j"]
+    placed = placed.select("size", "p", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "rep", "copies", "v", "near")
     found = placed.repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(lambda b: _linked(b, cosine), "rep long, root long, links long")
     found = cut_lineage(found)
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
