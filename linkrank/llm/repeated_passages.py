@@ -4,7 +4,9 @@ A passage is a string of 200 bytes. It is addressed by the smallest hash of its
 so equal passages share an address wherever they stand, and neighbours mostly share theirs. Only
 stretches of text whose address occurs twice are compared, once for each distinct stretch. In
 these, a suffix array decides which passages stand twice. It sorts two places of each passage whose
-hash came up again, so neither many copies nor many near copies make its input long.
+hash came up again, so neither many copies nor many near copies make its input long. An address
+with very many distinct stretches, such as that of a common line amid other text, would fill one
+task. Its passages are dealt out by their own hashes instead, and address and hash decide.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -28,6 +30,7 @@ GRAM = 32
 REACH = PASSAGE - GRAM + 1
 FILTER_BITS = 26
 PART_BYTES = 1 << 25  # text for each range of addresses, which one task compares at a time
+CROWD = 1 << 14  # distinct stretches of one address, beyond which its passages are dealt out
 SORTED_BYTES = 1 << 16  # text of one suffix array; one address may need more
 U = np.uint64
 
@@ -100,10 +103,13 @@ def _addresses(batches: Iterator[pa.RecordBatch], part_bits: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([parts, binary_column(address, cuts)], ["part", "addresses"])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits of the addresses that occur twice, as words of 64 bits."""
+def _repeated(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Bits of the addresses that occur twice, as words of 64 bits; without a word, addresses that occur more than ``crowd`` times."""
     for (address,) in _each_part(batches, {"addresses": U}):
         address = np.sort(address)
+        many = np.unique(address[crowd:][address[crowd:] == address[:-crowd]])
+        if len(many):
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(many), pa.int64()), pa.array(many.view(np.int64))], ["word", "bits"])
         bit = np.unique(address[1:][address[1:] == address[:-1]] >> U(64 - FILTER_BITS))
         if len(bit):
             word, first = np.unique(bit >> U(6), return_index=True)
@@ -115,11 +121,45 @@ def _is_repeated(bitmap: np.ndarray, address: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> U(6)).astype(np.int64)] >> (bit & U(63))) & U(1) > 0
 
 
-def _send(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, part_bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct stretches of each slice whose address occurs twice, with their numbers."""
+def _passages(batches: Iterator[pa.RecordBatch], chosen: np.ndarray, every: bool = True) -> Iterator[pa.RecordBatch]:
+    """The passages (or only the first) of each slice's distinct stretches with one of the ``chosen`` addresses."""
+    for part in text_slices(batches):
+        _, hasher, _, _, address, start, end, _ = stretches(part.column("text"))
+        held = np.flatnonzero(np.isin(address, chosen))
+        name, first, count = np.unique(hasher(start[held], end[held]), return_index=True, return_counts=True)
+        held = held[first]
+        passages = end[held] - start[held] - PASSAGE + 1 if every else np.ones(len(held), np.int64)
+        at = ranges(np.zeros(len(held), np.int64), passages)
+        begin = np.repeat(start[held], passages) + at
+        columns = [np.repeat(address[held], passages).view(np.int64), hasher(begin, begin + PASSAGE).view(np.int64), np.repeat(name, passages).view(np.int64), at, np.repeat(count, passages)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["address", "passage", "stretch", "at", "n"])
+
+
+PASSAGES = "address long, passage long, stretch long, at long, n long"
+
+
+def crowded(text: DataFrame, frequent: np.ndarray, crowd: int) -> np.ndarray:
+    """Those of the ``frequent`` addresses that have more than ``crowd`` distinct stretches."""
+    if not len(frequent):
+        return frequent
+    distinct = text.select("text").mapInArrow(partial(_passages, chosen=frequent, every=False), PASSAGES).select("address", "stretch").distinct()
+    return distinct.groupBy("address").count().where(F.col("count") > crowd).toArrow().column("address").to_numpy().view(U)
+
+
+def _compare_dealt(text: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """What ``_compare`` returns, for stretches of the ``chosen`` addresses, with no address in one task."""
+    passages = text.select("text").mapInArrow(partial(_passages, chosen=chosen), PASSAGES)
+    again = passages.groupBy("address", "passage").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    places = passages.join(again, ["address", "passage"], "left_semi").select("stretch", "at").distinct()
+    run = F.col("at") - F.row_number().over(Window.partitionBy("stretch").orderBy("at"))
+    return places.withColumn("run", run).groupBy("stretch", "run").agg(F.min("at").alias("first"), (F.max("at") + PASSAGE).alias("last")).drop("run")
+
+
+def _send(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, part_bits: int, dealt: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Distinct stretches of each slice whose address occurs twice and isn't ``dealt`` out, with their numbers."""
     for part in text_slices(batches, limit=1 << 21):
         data, hasher, _, _, address, start, end, _ = stretches(part.column("text"))
-        held = np.flatnonzero(_is_repeated(bitmap, address))
+        held = np.flatnonzero(_is_repeated(bitmap, address) & ~np.isin(address, dealt))
         name, first, count = np.unique(hasher(start[held], end[held]), return_index=True, return_counts=True)
         held = held[first]
         order = np.argsort(address[held], kind="stable")
@@ -236,25 +276,29 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*keep, "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Add to every row of ``docs`` what is left of its ``text`` without repeated passages.
 
     New columns (older ones of these names are replaced): ``kept`` (binary, the remaining bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs). All copies of a passage go,
     the first one too, and a repeated row counts as a copy. A null text is empty. Texts of under
-    200 bytes stay as they are. A cut can split a character of several bytes.
+    200 bytes stay as they are. A cut can split a character of several bytes. One task compares at
+    most ``crowd`` distinct stretches of one address.
     """
     rows = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "h", "spans").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     text = rows.select(F.xxhash64("text").alias("h"), "text").where(F.octet_length("text") >= PASSAGE)
     size = text.select(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     part_bits = max(8, (size // PART_BYTES).bit_length())
     addresses = text.select("text").mapInArrow(partial(_addresses, part_bits=part_bits), "part int, addresses binary")
-    repeated = addresses.repartition("part").sortWithinPartitions("part").mapInArrow(_repeated, "word long, bits long")
-    table = repeated.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most 2**20 rows
+    repeated = cut_lineage(addresses.repartition("part").sortWithinPartitions("part").mapInArrow(partial(_repeated, crowd=crowd), "word long, bits long"))
+    dealt = crowded(text, repeated.where("word IS NULL").select("bits").toArrow().column("bits").to_numpy().view(U), crowd)
+    table = repeated.where("word IS NOT NULL").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most 2**20 rows
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    sent = text.select("text").mapInArrow(partial(_send, bitmap=bitmap, part_bits=part_bits), "part int, names binary, addresses binary, counts binary, sizes binary, bytes binary")
+    sent = text.select("text").mapInArrow(partial(_send, bitmap=bitmap, part_bits=part_bits, dealt=dealt), "part int, names binary, addresses binary, counts binary, sizes binary, bytes binary")
     found = cut_lineage(sent.repartition("part").sortWithinPartitions("part").mapInArrow(_compare, "stretch long, first long, last long"))
+    if len(dealt):
+        found = found.unionByName(_compare_dealt(text, dealt))
     places = text.mapInArrow(partial(_locate, bitmap=bitmap), "h long, stretch long, at long").distinct()
     spans = places.join(found, "stretch").select("h", F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")).alias("span"))
     # A list has no more spans than its text has stretches.
