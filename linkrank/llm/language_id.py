@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.spans import BYTE_VALUES, SEPARATOR, HashIndex, SpanHasher, ranges, text_bytes, text_slices, word_spans
 from linkrank.llm.wordpieces import tokenizer_file
+from linkrank.session import cut_lineage
 
 LONGEST_PIECE = 12
 LONGEST_WORD = 40
@@ -103,8 +104,8 @@ class Lattice:
 def learn(docs: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS, words: int = TRAINING_WORDS, steps: int = 3) -> tuple[list[str], np.ndarray]:
     """Languages, in order, and each one's piece probabilities (a column each; the last row is 0).
 
-    Fitted by expectation maximisation to the ``words`` most frequent pairs of language and word
-    in about ``rows`` documents of each language, those of the smallest hashed ids. ``docs`` has
+    Fitted by expectation maximisation to the ``words`` most frequent words of each language in
+    about ``rows`` documents of it, those of the smallest hashed ids. ``docs`` has
     ``doc_id``, ``text`` and ``lang``; rows without text or language are ignored.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -118,12 +119,11 @@ def learn(docs: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS, words: in
             language = part.column("lang").take(pa.array(np.repeat(np.arange(part.num_rows), np.diff(bounds))))
             yield pa.RecordBatch.from_arrays([language, pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())], ["lang", "word"])
 
-    counts = sample.mapInArrow(count, "lang string, word binary").groupBy("lang", "word").count()
-    table = counts.orderBy(F.desc("count"), "lang", "word").limit(words).toPandas()
-    pieces, languages = pieces_of(vocabulary), sorted(table["lang"].unique())
+    counts = cut_lineage(sample.mapInArrow(count, "lang string, word binary").groupBy("lang", "word").count())
+    pieces, languages = pieces_of(vocabulary), sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     chance = np.zeros((pieces.count + 1, len(languages)))
     for k, language in enumerate(languages):
-        own = table[table["lang"] == language]
+        own = counts.where(F.col("lang") == language).orderBy(F.desc("count"), "word").limit(words).toPandas()
         end = np.cumsum(own["word"].map(len).to_numpy())
         data = np.frombuffer(b"".join(own["word"]), np.uint8)
         lattice = Lattice(pieces, SpanHasher(BYTE_VALUES[data]), np.concatenate([[0], end[:-1]]), end)
