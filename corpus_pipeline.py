@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import packing, quality_rules, repeated_passages, secrets, shingle_links
 from linkrank.llm.wordpieces import tokenizer_file
-from linkrank.session import job_folder
+from linkrank.session import cut_lineage, job_folder
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -32,11 +32,15 @@ def reject_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document of the smallest id in each near-duplicate group; rows without an id stay."""
-    links = shingle_links.link_documents(docs)
-    dropped = links.where("component_id <> doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Keep the document of the smallest id in each near-duplicate group, one without an id only if none has any.
+
+    Documents are told apart by saved row numbers, so ids may be missing or repeated.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), job_folder(spark, "numbered-documents"))
+    groups = shingle_links.link_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("least")).select("least._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
