@@ -82,9 +82,14 @@ SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+# A to Z as lower-case letters, all other bytes unchanged.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the n + 1 boundaries of the rows in the list of words."""
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -108,6 +113,12 @@ def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def span_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """A string column of the given spans of UTF-8 bytes."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[ranges(start, end - start)]))
+
+
 class HashIndex:
     """Numbers distinct 64-bit hashes 0, 1, 2, ... in an open-addressed table."""
 
