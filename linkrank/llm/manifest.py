@@ -45,12 +45,12 @@ def _next_level(nodes: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(nodes) - 1, F.lit(2)), parent)
 
 
-def _build(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def _build(leaves: DataFrame, highest: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """All nodes below the roots (``tree``, ``level``, ``at``, ``sibling``), and the roots (``tree``, ``root``).
 
-    ``leaves`` has ``tree``, ``at`` (from 0, without gaps), ``digest`` and ``height``.
+    ``leaves`` has ``tree``, ``at`` (from 0, without gaps), ``digest`` and ``height``
+    (``highest`` at most).
     """
-    highest = leaves.agg(F.max("height")).first()[0] or 0
     now, nodes, roots = leaves.where("height > 0").select("tree", "height", "at", "digest"), [], [leaves.where("height = 0").select("tree", F.col("digest").alias("root"))]
     for below in range(0, highest, LEVELS):
         run = F.shiftright("at", LEVELS).alias("run")
@@ -76,11 +76,15 @@ def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFram
     return every
 
 
+def _sent_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Let a join leave its other side in place if these ``size`` rows are few."""
+    return F.broadcast(rows) if size <= BROADCAST_NODES else rows
+
+
 def _jump(nodes: DataFrame, ancestors: DataFrame, distance: int) -> DataFrame:
     """Extend the paths of ``nodes`` by those of the nodes ``distance`` levels above; both know that many siblings."""
     above = ancestors.select("tree", (F.col("level") - distance).alias("level"), F.col("at").alias("above"), F.col("path").alias("more_path"), F.col("siblings").alias("more_siblings"))
-    if ancestors.count() <= BROADCAST_NODES:
-        above = F.broadcast(above)
+    above = _sent_if_small(above, ancestors.count())
     # shiftright counts modulo 64, and no tree is that high.
     joined = nodes.withColumn("above", F.shiftright("at", min(distance, 63))).join(above, ["tree", "level", "above"], "left")
     return joined.withColumns({
@@ -100,12 +104,13 @@ def proofs(leaves: DataFrame, order: list[str]) -> DataFrame:
     placed = cut_lineage(placed, f"{folder}/leaves")
     last = placed.groupBy("tree").agg(F.max("at").alias("last"))
     heights = last.select("tree", F.when(F.col("last") > 0, F.length(F.bin("last"))).otherwise(0).alias("height"))
-    nodes, roots = _build(placed.join(heights, "tree"), folder)
+    highest, trees = heights.agg(F.coalesce(F.max("height"), F.lit(0)), F.count("*")).first()
+    nodes, roots = _build(placed.join(_sent_if_small(heights, trees), "tree"), highest, folder)
     side = F.when(F.col("at") % 2 == 1, "l").when(F.col("sibling").isNotNull(), "r").otherwise("n")
     nodes = nodes.select("tree", "level", "at", side.alias("path"), F.coalesce("sibling", F.lit(b"")).alias("siblings"))
     found = placed.join(nodes.where("level = 0").drop("level"), ["tree", "at"], "left").withColumns(
         {"level": F.lit(0), "path": F.coalesce("path", F.lit("")), "siblings": F.coalesce("siblings", F.lit(b""))})
-    highest, distance = heights.agg(F.max("height")).first()[0] or 0, 1
+    distance = 1
     inner = cut_lineage(nodes.where("level > 0"), f"{folder}/paths-1")
     while distance < highest:
         ancestors = inner.where(F.col("level") % (2 * distance) == distance)
@@ -113,7 +118,7 @@ def proofs(leaves: DataFrame, order: list[str]) -> DataFrame:
         distance *= 2
         if distance < highest:
             inner = cut_lineage(_jump(inner.where(F.col("level") % distance == 0), ancestors, distance // 2), f"{folder}/paths-{distance}")
-    return found.drop("level", "at").join(roots, "tree")
+    return found.drop("level", "at").join(_sent_if_small(roots, trees), "tree")
 
 
 def folded(digest: Column, path: Column, siblings: Column) -> Column:
@@ -140,7 +145,8 @@ def manifest(rows: DataFrame, group: str = "lang", order: str = "doc_id") -> Dat
     own = cut_lineage(own, job_folder(rows.sparkSession, "manifest-groups"))
     subroots = own.groupBy("tree").agg(F.first("subroot").alias("digest"))
     upper = proofs(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["name"])
-    return own.join(upper.select(F.col("name").alias("tree"), "root", "path", "siblings"), "tree").withColumns({
+    upper = upper.select(F.col("name").alias("tree"), "root", "path", "siblings")
+    return own.join(_sent_if_small(upper, subroots.count()), "tree").withColumns({
         "path": F.concat("low_path", "path"), "siblings": F.concat("low_siblings", "siblings")}).drop("tree", "low_path", "low_siblings")
 
 

@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.spans import BYTE_VALUES, LOWER, SEPARATOR, SpanHasher, binary_column, mixed, span_strings, text_bytes, text_slices, whole_groups, word_spans
+from linkrank.llm.spans import BYTE_VALUES, LOWER, SEPARATOR, SpanHasher, binary_column, mixed, single_groups, span_strings, text_bytes, text_slices, word_spans
 from linkrank.session import cut_lineage, job_folder, shuffle_partitions
 
 LEAST_COUNT = 10
 ABSORBED_SHARE = 50  # per cent of a phrase's occurrences within one longer phrase
 PHRASES = 2000
 UNKNOWN = "und"
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 22  # of text for each part, which one task adds up in memory
+MOST_TASKS = 20_000  # of the shuffle; beyond, a task takes several parts, one after another
 COPIES = 16  # of a word's count in the look-up, as some words begin or end very many phrases
 
 _piece_end = np.zeros(256, bool)
@@ -39,7 +40,7 @@ def _text(value: str) -> pa.Scalar:
     return pa.scalar(value, pa.large_string())
 
 
-def flows(texts: pa.Array, block: int = 1 << 19) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def flows(texts: pa.Array, block: int = 1 << 18) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Distinct phrases of 0 to 3 words with their counts and hashes, for every ``block`` words."""
     data, bounds = text_bytes(texts)
     data = LOWER[data]
@@ -81,7 +82,7 @@ def _send(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for lang in batch.column("lang").unique():
             of_lang = batch.filter(pc.equal(batch.column("lang"), lang))
-            for texts in text_slices(iter([of_lang]), limit=1 << 22):
+            for texts in text_slices(iter([of_lang]), limit=1 << 20):
                 for phrases, count, hashes in flows(texts.column("text")):
                     part = (hashes % np.uint64(parts)).astype(np.int64)
                     order = np.argsort(part, kind="stable")
@@ -95,7 +96,7 @@ def _send(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
 
 def _add_up(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Total counts of at least ``least``, part by part."""
-    for batch in whole_groups(batches, ["part"]):
+    for batch in single_groups(batches, "part"):
         lines, _ = text_bytes(batch.column("phrases"))
         counts, cuts = text_bytes(batch.column("counts"))
         ends = np.flatnonzero(lines == ord("\n")) + 1
@@ -118,7 +119,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(shuffle_partitions(docs.sparkSession), -(-size // PART_BYTES))
     sent = rows.mapInArrow(lambda batches: _send(batches, parts), "part long, lang string, phrases binary, counts binary")
-    dealt = sent.repartition("part").sortWithinPartitions("part")
+    dealt = sent.repartitionById(min(parts, MOST_TASKS), F.col("part").cast("int")).sortWithinPartitions("part")
     return dealt.mapInArrow(lambda batches: _add_up(batches, least), "lang string, phrase string, count long")
 
 

@@ -188,3 +188,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             held.append(batch)
     if held:
         yield pa.concat_batches(held)
+
+
+def single_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``key`` into one batch for each of its values."""
+    for batch in whole_groups(batches, [key]):
+        column = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(column[1:] != column[:-1]) + 1).tolist(), len(column)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
