@@ -14,8 +14,8 @@ from linkrank.llm.spans import BYTE_VALUES, SEPARATOR, HashIndex, SpanHasher, ra
 from linkrank.llm.wordpieces import tokenizer_file
 from linkrank.session import cut_lineage
 
-LONGEST_PIECE = 12
-LONGEST_WORD = 40
+TRAINING_SPAN = 40  # bytes; longer words are cut for training, never when a text is scored
+FAST_SPAN = 60  # bytes of words whose probability a 64-bit number usually holds
 TRAINING_ROWS = 500
 TRAINING_WORDS = 100_000
 UNKNOWN = "und"
@@ -26,13 +26,13 @@ _lower[SEPARATOR] = ord(" ")
 
 
 class Pieces:
-    """The byte strings of up to 12 bytes in a public vocabulary, found by their hashes."""
+    """The byte strings of a public vocabulary, found by their hashes."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
-            every = {base64.b64decode(line.split()[0]) for line in lines}
-        kept = sorted(p for p in every if len(p) <= LONGEST_PIECE)
+            kept = sorted({base64.b64decode(line.split()[0]) for line in lines})
         size = np.array([len(p) for p in kept])
+        self.lengths = np.unique(size).tolist()
         end = np.cumsum(size)
         self.index = HashIndex()
         self.index.add(SpanHasher(BYTE_VALUES[np.frombuffer(b"".join(kept), np.uint8)])(end - size, end))
@@ -49,20 +49,24 @@ def pieces_of(path: str) -> Pieces:
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z) bytes, and spans of all words, each with one blank before it.
-
-    Longer words than 40 bytes are cut, so a text costs time in proportion to its length. Also
-    returns the n + 1 boundaries of the rows in the list of words.
-    """
+    """Lower-cased (A-Z) bytes, spans of all words, each with one blank before it, and the n + 1 row boundaries in the list of words."""
     data, bounds = text_bytes(texts)
     data = np.insert(data, bounds[:-1], ord(" "))
     bounds = bounds + np.arange(len(bounds))
     start, end, rows = word_spans(data, bounds)
-    start = start - 1
-    parts = -(-(end - start) // LONGEST_WORD)
+    return _lower[data], start - 1, end, rows
+
+
+def cut_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut long words into spans of about 40 bytes, between characters."""
+    parts = -(-(end - start) // TRAINING_SPAN)
     before = np.concatenate([[0], np.cumsum(parts)])
-    begin = np.repeat(start, parts) + LONGEST_WORD * ranges(np.zeros(len(parts), np.int64), parts)
-    return _lower[data], begin, np.minimum(begin + LONGEST_WORD, np.repeat(end, parts)), before[rows]
+    begin = np.repeat(start, parts) + TRAINING_SPAN * ranges(np.zeros(len(parts), np.int64), parts)
+    for _ in range(3):
+        begin -= (data[begin] & 0xC0) == 0x80
+    close = np.append(begin[1:], 0)
+    close[before[1:] - 1] = end
+    return begin, close, before[rows]
 
 
 class Lattice:
@@ -74,7 +78,7 @@ class Lattice:
         start, size = start[self.order], size[self.order]
         self.size, self.longest = size, int(size.max(initial=0))
         self.active = [int(np.searchsorted(-size, -i, "right")) for i in range(self.longest + 1)]
-        self.ending = [[(length, pieces.index.find(hasher(start[:n] + i - length, start[:n] + i))) for length in range(1, min(i, LONGEST_PIECE) + 1)]
+        self.ending = [[(length, pieces.index.find(hasher(start[:n] + i - length, start[:n] + i))) for length in pieces.lengths if length <= i]
                        for i, n in enumerate(self.active)]
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
@@ -115,6 +119,7 @@ def learn(docs: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS, words: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             data, start, end, bounds = spaced_words(part.column("text"))
+            start, end, bounds = cut_spans(data, start, end, bounds)
             whole = data.tobytes()
             language = part.column("lang").take(pa.array(np.repeat(np.arange(part.num_rows), np.diff(bounds))))
             yield pa.RecordBatch.from_arrays([language, pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())], ["lang", "word"])
@@ -135,6 +140,34 @@ def learn(docs: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS, words: in
     return languages, chance
 
 
+def log_probabilities(pieces: Pieces, hasher: SpanHasher, start: np.ndarray, end: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Logarithm of each word's probability in each language, for words of any length."""
+    out = np.zeros((len(start), chance.shape[1]))
+    short = np.flatnonzero(end - start <= FAST_SPAN)
+    lattice = Lattice(pieces, hasher, start[short], end[short])
+    with np.errstate(divide="ignore"):
+        out[short[lattice.order]] = np.log(lattice.forward(chance)[lattice.size, np.arange(len(short))])
+        logs = np.log(chance)
+    # Long words, and short ones near the smallest 64-bit numbers: the same sums over logarithms.
+    slow = np.flatnonzero((end - start > FAST_SPAN) | (out < -650).any(1))
+    slow = slow[np.argsort(start[slow] - end[slow], kind="stable")]
+    size, begin = (end - start)[slow], start[slow]
+    recent: list[np.ndarray] = [np.zeros((len(slow), chance.shape[1]))]  # of the positions that a piece can start from, the latest last
+    for i in range(1, int(size.max(initial=0)) + 1):
+        n = int(np.searchsorted(-size, -i, "right"))
+        here = np.full((n, chance.shape[1]), -np.inf)
+        for length in pieces.lengths:
+            if length > i:
+                break
+            piece = pieces.index.find(hasher(begin[:n] + i - length, begin[:n] + i))
+            if (piece >= 0).any():
+                np.logaddexp(here, recent[-length][:n] + logs[piece], out=here)
+        ended = size[:n] == i
+        out[slow[:n][ended]] = here[ended]
+        recent = [*recent[1 - pieces.lengths[-1]:], here]
+    return out
+
+
 class WordScores:
     """Log-probability of every word in every language; keeps up to ``room`` words."""
 
@@ -152,10 +185,7 @@ class WordScores:
         if len(new):
             distinct, at = np.unique(hashes[new], return_index=True)
             at = new[at]
-            lattice = Lattice(self.pieces, hasher, start[at], end[at])
-            score = np.zeros((len(at), self.chance.shape[1]), np.float32)
-            score[lattice.order] = np.log(lattice.forward(self.chance)[lattice.size, np.arange(len(at))])
-            self.known = np.concatenate([self.known, score])
+            self.known = np.concatenate([self.known, log_probabilities(self.pieces, hasher, start[at], end[at], self.chance).astype(np.float32)])
             self.index.add(distinct)
             word[new] = self.index.find(hashes[new])
         return self.known[word]
@@ -174,9 +204,8 @@ def identify(docs: DataFrame, vocabulary: str, languages: list[str], chance: np.
             data, start, end, bounds = spaced_words(part.column("text"))
             total = np.zeros((part.num_rows, max(len(languages), 1)))
             if languages and len(start):
-                sums = np.zeros((len(start) + 1, len(languages)))
-                np.cumsum(scores(data, start, end), axis=0, dtype=np.float64, out=sums[1:])
-                total = sums[bounds[1:]] - sums[bounds[:-1]]
+                row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+                total = np.stack([np.bincount(row, s, part.num_rows) for s in scores(data, start, end).T], 1)
             best = total.argmax(1)
             known = part.column("letters").to_numpy(zero_copy_only=False) & bool(languages)
             sure = np.where(known, 1 / np.exp(total - total.max(1, keepdims=True)).sum(1), 0.0)
