@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import MAX_LINK_UNITS, link_inner, normalise_target, utf16_length_at_most
@@ -64,23 +64,25 @@ def once_per_record(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["record_id"])
 
 
-def mentions(blocks: DataFrame) -> DataFrame:
+def mentions(blocks: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """One row per kept link of every usable row, plus one marker row per row.
 
     Columns: record_id, title, redirect (the body is a ``#REDIRECT``), k (0
     for the marker, else the 1-based index of the link match in the body) and
     target (null for the marker). Repeats and self-links stay. Built by exploding the matches into rows, so the target
     rules run as plain column expressions under whole-stage code generation
-    rather than as per-element array lambdas.
+    rather than as per-element array lambdas. ``more`` adds columns made from ``record``.
     """
-    pages = usable_pages(blocks).select("record_id", "title", is_redirect(F.col("body")).alias("redirect"), "body")
+    added = more or {}
+    pages = usable_pages(blocks).select(
+        "record_id", "title", is_redirect(F.col("body")).alias("redirect"), "body", *[c.alias(name) for name, c in added.items()])
     with_marker = F.concat(F.array(F.lit(None).cast("string")), link_matches(F.col("body")))
-    rows = pages.select("record_id", "title", "redirect", F.posexplode(with_marker).alias("k", "m"))
+    rows = pages.select("record_id", "title", "redirect", *added, F.posexplode(with_marker).alias("k", "m"))
     kept = F.col("m").isNull() | utf16_length_at_most(F.col("m"), MAX_LINK_UNITS)
     target = F.when(F.col("m").isNotNull(), normalise_target(link_inner(F.col("m"))))
     return (
         rows.where(kept)
-        .select("record_id", "title", "redirect", F.col("k").cast("int").alias("k"), target.alias("target"))
+        .select("record_id", "title", "redirect", *added, F.col("k").cast("int").alias("k"), target.alias("target"))
         .where(F.col("target").isNull() | (F.col("target") != ""))
         .where((F.col("k") == 0) | F.col("target").isNotNull())
     )
