@@ -97,7 +97,7 @@ def publish_results(ranking: DumpRanking, out: str, factor: float = REPORT_FACTO
 
 def _rank_and_publish(blocks: DataFrame, out: str) -> DataFrame:
     refuse_existing(blocks.sparkSession, f"{out}/results")
-    ranking = rank_blocks(blocks)
+    ranking = rank_blocks(blocks, folder=f"{out}/state")
     publish_results(ranking, out)
     return reports(ranking.release())
 
@@ -105,12 +105,28 @@ def _rank_and_publish(blocks: DataFrame, out: str) -> DataFrame:
 def rank_dump(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Flagship job: clean graph, page count and the iteration-1 and -8 reports of the dump.
 
-    Publishes the link graph, the page count and both reports under ``out/results``.
+    Publishes the link graph, the page count and both reports under ``out/results``. Every step is saved under
+    ``out/state``; a stopped job continues there when run again with the same ``out``.
     Columns: iteration, title, rank (32-bit float).
     """
     return _rank_and_publish(page_records(spark, tables), out or job_folder(spark, "rank_dump"))
 
 
+def save_ranks(spark: SparkSession, tables: str, out: str, iterations: int) -> None:
+    """Compute and save only the first ``iterations`` steps of ``rank_dump``, which continues from them."""
+    rank_blocks(page_records(spark, tables), iterations, folder=f"{out}/state").release()
+
+
+def rank_dump_restart(spark: SparkSession, tables: str, out: str | None = None, stop_after: int = 3) -> DataFrame:
+    """``rank_dump`` as two jobs: one ends once iteration ``stop_after`` is saved, the other goes on and publishes.
+
+    The second knows only the tables and ``out``. It refuses steps that were saved for other input.
+    """
+    out = out or job_folder(spark, "rank_dump_restart")
+    save_ranks(spark, tables, out, stop_after)
+    return rank_dump(spark, tables, out)
+
+
 def rank_dump_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """``rank_dump`` for XML dump files, plain or compressed. Each record in the files counts."""
     records = scan_dump_files(spark, path).select(

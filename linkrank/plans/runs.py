@@ -11,7 +11,7 @@ never one run at a time from a driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DAMPING, ITERATIONS, REPORT_FACTOR, f32, reported, threshold
@@ -193,11 +193,31 @@ def rank_adjacency_files(spark: SparkSession, path: str, count_path: str | None
     lines = read_adjacency_files(spark, path).select(run, "title", "links")
     counts = spark.range(0).select(run, F.col("id").alias("recorded"))
     if count_path is not None:
-        counts = spark.read.text(count_path).agg(F.max(count_value(F.col("value"))).alias("recorded")).select(run, "recorded")
+        counts = spark.read.text(count_path, wholetext=True).agg(F.max(_first_count()).alias("recorded")).select(run, "recorded")
     reports = _rank_runs(lines, counts, out or job_folder(spark, "rank_adjacency_files"), iterations, damping, factor)
     return reports.drop("run_name")
 
 
+def _first_count() -> Column:
+    """The count in the first line of a whole file."""
+    return count_value(F.regexp_extract("value", r"\A[^\r\n]*", 0))
+
+
+def rank_run_files(spark: SparkSession, path: str, count_path: str | None = None, out: str | None = None,
+                   iterations: int = ITERATIONS, damping: float = DAMPING, factor: float = REPORT_FACTOR) -> DataFrame:
+    """``rank_adjacency`` for the files of many runs, each in its own folder ``run_name=<run>`` under ``path``.
+
+    ``count_path`` has folders of the same names for those runs that have an ``N=`` file; its first line counts.
+    Columns: run_name, iteration, title, rank.
+    """
+    schema = "value string, run_name string"
+    lines = parse_adjacency(spark.read.schema(schema).text(path).withColumnRenamed("value", "line"))
+    counts = spark.createDataFrame([], "run_name string, recorded long")
+    if count_path is not None:
+        counts = spark.read.schema(schema).text(count_path, wholetext=True).select("run_name", _first_count().alias("recorded"))
+    return _rank_runs(lines, counts, out or job_folder(spark, "rank_run_files"), iterations, damping, factor)
+
+
 def _rank_runs(lines: DataFrame, counts: DataFrame, out: str, iterations: int, damping: float, factor: float) -> DataFrame:
     lines = cut_lineage(lines)
     graph, pages = counted_graph(lines, counts, RUN)

@@ -275,3 +275,32 @@ def test_files_rank_like_tables(spark, tmp_path):
         want = runs.rank_adjacency(spark, table, factor=1.0).drop("run_name")
         got = runs.rank_adjacency_files(spark, str(tmp_path / "adjacency.txt"), count_file, factor=1.0)
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 7])
+def test_a_restarted_ranking_ends_like_a_whole_one(spark, tmp_path, stop_after):
+    tables = write_page_records(spark, str(tmp_path / "t"), _hub_dump())
+    want = sorted(tuple(r) for r in dump_rank.rank_dump(spark, tables, str(tmp_path / "whole")).collect())
+    out = str(tmp_path / "o")
+    dump_rank.save_ranks(spark, tables, out, stop_after)
+    saved = [os.path.join(out, "state", f"iteration={t}", "_SUCCESS") for t in range(9)]
+    assert [os.path.exists(f) for f in saved] == [t <= stop_after for t in range(9)]
+    written = [os.stat(f).st_mtime_ns for f in saved[:stop_after + 1]]
+    assert sorted(tuple(r) for r in dump_rank.rank_dump(spark, tables, out).collect()) == want != []
+    assert [os.stat(f).st_mtime_ns for f in saved[:stop_after + 1]] == written
+    for name in (OUTLINK_FILE, COUNT_FILE, ITER1_FILE, ITER8_FILE):
+        assert open(os.path.join(out, "results", name)).read() == open(tmp_path / "whole" / "results" / name).read()
+
+
+def test_runs_in_folders_rank_like_tables(spark, tmp_path):
+    lines = {"007": ["A\tB\tC", "B\tA", "C\tA"], "run b/ü": ["A\tB", "B\tA\tA", "D"], "none": ["X\tY", "Y"]}
+    rows = [(run, line) for run, own in lines.items() for line in own]
+    spark.createDataFrame(rows, "run_name string, line string").write.partitionBy("run_name").text(str(tmp_path / "adjacency"))
+    counts = [("007", "N=9\nN=50"), ("run b/ü", "none\nN=2")]
+    spark.createDataFrame(counts, "run_name string, line string").write.partitionBy("run_name").text(str(tmp_path / "counts"))
+    found = {}
+    for r in runs.rank_run_files(spark, str(tmp_path / "adjacency"), str(tmp_path / "counts"), factor=1.0).collect():
+        found.setdefault(r["run_name"], set()).add((r["iteration"], r["title"], r["rank"]))
+    for (run, own), recorded in zip(lines.items(), (["N=9"], [], [])):
+        table = _adjacency_tables(spark, str(tmp_path / str(len(own)) / str(len(recorded)) / run[:3]), own, recorded)
+        assert found[run] == {(r["iteration"], r["title"], r["rank"]) for r in runs.rank_adjacency(spark, table, factor=1.0).collect()}
