@@ -30,6 +30,7 @@ PHRASES = 2000
 UNKNOWN = "und"
 PART_BYTES = 1 << 22  # of text for each part, which one task adds up in memory
 MOST_TASKS = 20_000  # of the shuffle; beyond, a task takes several parts, one after another
+SLICES = 64  # of a language's phrases, ranked apart before the best of them are ranked together
 COPIES = 16  # of a word's count in the look-up, as some words begin or end very many phrases
 
 _piece_end = np.zeros(256, bool)
@@ -163,10 +164,13 @@ def top_phrases(docs: DataFrame, per_language: int = PHRASES, least: int = LEAST
     ``lang`` are read; texts without words, or an empty table, give no phrases.
     """
     counts = cut_lineage(phrase_counts(docs, least), job_folder(docs.sparkSession, "phrase-counts"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = collocations(counts).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= per_language)
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The best of each slice first, so that no task sorts all phrases of a language.
+    sliced = collocations(counts).withColumn("slice", F.pmod(F.hash("phrase"), F.lit(SLICES)))
+    best = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "slice").orderBy(*order))).where(F.col("rank") <= per_language)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= per_language)
     words = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
-    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
