@@ -3,6 +3,8 @@
 Each job takes the session and the folder holding the tables, optionally an
 output folder (by default a fresh folder inside the shared checkpoint
 folder), writes what it publishes there, and returns its result DataFrame.
+Pages that no text line can hold, because a title has a tab or line break, are
+in every result; beside the text files they stand in a table ``_unwritable``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from linkrank.operators.graph import outlinks
 from linkrank.plans.dump import dump_graph, once_per_record, page_records, parsed_pages, usable_pages
 from linkrank.session import job_folder
 from linkrank.sources.dump import read_tagged_records as tagged_records
-from linkrank.sources.text_files import adjacency_line, count_line, write_lines
+from linkrank.sources.text_files import count_line, write_adjacency, write_lines
 
 
 def read_tagged_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +56,7 @@ def parse_dump(spark: SparkSession, tables: str, out: str | None = None) -> Data
     parsed = once_per_record(parsed_pages(page_records(spark, tables)).select("record_id", "title", "links"))
     out = out or job_folder(spark, "parse_dump")
     saved = spark.read.parquet(_saved(parsed, f"{out}/records"))
-    write_lines(saved.select(adjacency_line(F.col("title"), F.col("links")).alias("line")), f"{out}/adjacency")
+    write_adjacency(saved, f"{out}/adjacency", strict=False)
     return saved
 
 
@@ -74,7 +76,7 @@ def build_link_graph(spark: SparkSession, tables: str, out: str | None = None) -
     lists = outlinks(dump_graph(page_records(spark, tables)))
     out = out or job_folder(spark, "build_link_graph")
     saved = spark.read.parquet(_saved(lists, f"{out}/graph"))
-    write_lines(saved.select(adjacency_line(F.col("title"), F.col("out_links")).alias("line")), f"{out}/adjacency")
+    write_adjacency(saved, f"{out}/adjacency", links="out_links", strict=False)
     return saved
 
 
@@ -100,5 +102,5 @@ def inlinks(spark: SparkSession, tables: str, out: str | None = None) -> DataFra
     lists = inlink_lists(dump_graph(page_records(spark, tables)))
     out = out or job_folder(spark, "inlinks")
     saved = spark.read.parquet(_saved(lists, f"{out}/graph"))
-    write_lines(saved.select(adjacency_line(F.col("title"), F.col("in_links")).alias("line")), f"{out}/inlinks")
+    write_adjacency(saved, f"{out}/inlinks", links="in_links", strict=False)
     return saved

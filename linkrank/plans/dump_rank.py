@@ -22,6 +22,7 @@ from linkrank.session import job_folder, publish_whole, refuse_existing
 from linkrank.sources.dump import scan_dump_files
 from linkrank.sources.text_files import (
     adjacency_line,
+    breaks_lines,
     count_line,
     report_line,
     write_single_file,
@@ -75,19 +76,22 @@ def reports(ranking: DumpRanking, factor: float = REPORT_FACTOR, first: int = 1,
 
 
 def publish_results(ranking: DumpRanking, out: str, factor: float = REPORT_FACTOR) -> dict[str, str]:
-    """Publish the four result files together as ``out/results``; refuses an existing folder."""
+    """Publish the four result files together as ``out/results``; refuses an existing folder.
+
+    Pages whose title holds a tab or line break stand in tables under ``out/results/_unwritable`` instead.
+    """
     spark = ranking.states[0].sparkSession
     results = f"{out}/results"
     refuse_existing(spark, results)
 
     def write(folder: str) -> None:
         lists = outlinks(ranking.clean.graph)
-        write_single_file(lists.select("title", adjacency_line(F.col("title"), F.col("out_links")).alias("line")),
+        write_single_file(lists.select("title", "out_links", adjacency_line(F.col("title"), F.col("out_links"), strict=False).alias("line")),
                           [F.col("title")], folder, OUTLINK_FILE)
         write_single_file(spark.range(1).select(count_line(F.lit(ranking.n)).alias("line")), [], folder, COUNT_FILE)
         for t, name in ((1, ITER1_FILE), (-1, ITER8_FILE)):
             rep = report(ranking.states[t], factor=factor)
-            write_single_file(rep.select("title", "rank", report_line(F.col("title"), F.col("rank")).alias("line")),
+            write_single_file(rep.select("title", "rank", report_line(F.col("title"), F.col("rank"), strict=False).alias("line")),
                               rank_order(), folder, name)
 
     publish_whole(spark, results, write)
@@ -135,11 +139,14 @@ def rank_dump_files(spark: SparkSession, path: str, out: str | None = None) -> D
 
 
 def export_results(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The exact lines of the four result files, numbered: file, position, line."""
+    """The exact lines of the four result files, numbered: file, position, line.
+
+    Pages that no line can hold (a tab or line break in the title) are in neither.
+    """
     out = out or job_folder(spark, "export_results")
     ranking = rank_blocks(page_records(spark, tables))
     publish_results(ranking, out)
-    lists = outlinks(ranking.clean.graph)
+    lists = outlinks(ranking.clean.graph).where(~breaks_lines(F.col("title")))
     outlink = with_positions(lists, [F.col("title")]).select(
         F.lit("outlink").alias("file"), "position", adjacency_line(F.col("title"), F.col("out_links")).alias("line"))
     count = spark.range(1).select(F.lit("n").alias("file"), F.lit(1).cast("long").alias("position"),
@@ -147,7 +154,7 @@ def export_results(spark: SparkSession, tables: str, out: str | None = None) ->
     parts = [outlink, count]
     last = len(ranking.states) - 1
     for name, t in (("iter1", 1), ("iter8", last)):
-        rep = with_positions(report(ranking.states[t]), rank_order())
+        rep = with_positions(report(ranking.states[t]).where(~breaks_lines(F.col("title"))), rank_order())
         parts.append(rep.select(F.lit(name).alias("file"), "position", report_line(F.col("title"), F.col("rank")).alias("line")))
     result = parts[0]
     for p in parts[1:]:

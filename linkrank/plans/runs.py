@@ -6,7 +6,9 @@
 
 Every run is an independent graph. All runs are processed together by the
 same Spark jobs, keyed by ``run_name`` (and ``iteration`` for saved states),
-never one run at a time from a driver loop.
+never one run at a time from a driver loop. Pages that no text line can hold,
+because a name has a tab or line break, are in every result; of the written
+lines they are kept apart, in a table ``_unwritable``.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from linkrank.operators.ordering import rank_order, with_positions
 from linkrank.operators.rank import initial_state, iterate, prepare_edges, report, snapshots
 from linkrank.session import cut_lineage, job_folder, publish_once
 from linkrank.sources.text_files import (
-    adjacency_line,
+    breaks_lines,
     count_value,
     parse_adjacency,
     parse_rank_state,
     rank_state_line,
     report_line,
+    set_aside,
+    write_adjacency,
     write_lines,
+    write_rank_state,
 )
 from linkrank.sources.text_files import read_adjacency as read_adjacency_files
 
@@ -132,7 +137,7 @@ def merge_adjacency_runs(spark: SparkSession, tables: str, out: str | None = Non
     out = out or job_folder(spark, "merge_adjacency_runs")
     merged.write.mode("errorifexists").parquet(f"{out}/merged")
     saved = spark.read.parquet(f"{out}/merged")
-    write_lines(saved.select(adjacency_line(F.col("title"), F.col("links")).alias("line")), f"{out}/adjacency")
+    write_adjacency(saved, f"{out}/adjacency", strict=False)
     return saved
 
 
@@ -147,8 +152,7 @@ def init_rank_state(spark: SparkSession, tables: str, out: str | None = None) ->
     out = out or job_folder(spark, "init_rank_state")
     state.write.mode("errorifexists").parquet(f"{out}/state")
     saved = spark.read.parquet(f"{out}/state")
-    write_lines(saved.select("run_name", rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line")),
-                f"{out}/lines", partition_by=("run_name",))
+    write_rank_state(saved, f"{out}/lines", partition_by=("run_name",), strict=False)
     return saved
 
 
@@ -157,15 +161,32 @@ def _write_reports(reports: DataFrame, keys: tuple[str, ...], path: str) -> None
     lines = (
         reports.repartition(*keys)
         .sortWithinPartitions(*keys, *rank_order())
-        .select(*keys, report_line(F.col("title"), F.col("rank")).alias("line"))
+        .select(*keys, report_line(F.col("title"), F.col("rank"), strict=False).alias("line"))
     )
-    publish_once(reports.sparkSession, path, lambda folder: write_lines(lines, folder, partition_by=keys))
 
+    def write(folder: str) -> None:
+        write_lines(lines, folder, partition_by=keys)
+        set_aside(reports.where(breaks_lines(F.col("title"))), folder)
 
-def _write_states(states: DataFrame, lists: DataFrame, keys: tuple[str, ...], path: str) -> None:
-    lines = states.join(lists, [*RUN, "title"]).select(
-        *keys, rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
-    publish_once(states.sparkSession, path, lambda folder: write_lines(lines, folder, partition_by=keys))
+    publish_once(reports.sparkSession, path, write)
+
+
+def _write_states(states: DataFrame, parsed: DataFrame, keys: tuple[str, ...], path: str) -> None:
+    """Rank-state lines of every saved step, with the merged links of the ``parsed`` lines.
+
+    Pages that no line can hold are looked for in ``parsed``, so only theirs are joined a second time.
+    """
+    page = [*RUN, "title"]
+    lines = states.join(merged_lists(parsed, RUN), page).select(
+        *keys, rank_state_line(F.col("title"), F.col("rank"), F.col("links"), strict=False).alias("line"))
+    broken = parsed.where(breaks_lines(F.col("title"), F.col("links"))).select(*page).distinct()
+
+    def write(folder: str) -> None:
+        write_lines(lines, folder, partition_by=keys)
+        if not broken.isEmpty():
+            set_aside(states.join(merged_lists(parsed.join(broken, page, "left_semi"), RUN), page), folder)
+
+    publish_once(states.sparkSession, path, write)
 
 
 def rank_adjacency(spark: SparkSession, tables: str, out: str | None = None, iterations: int = ITERATIONS,
@@ -229,7 +250,7 @@ def _rank_runs(lines: DataFrame, counts: DataFrame, out: str, iterations: int, d
     reports = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     reports = reports.select("run_name", "iteration", "title", "rank")
     _write_reports(reports, ("run_name", "iteration"), f"{out}/reports")
-    _write_states(snapshots(states, RUN), merged_lists(lines, RUN), ("iteration", "run_name"), f"{out}/rank_state")
+    _write_states(snapshots(states, RUN), lines, ("iteration", "run_name"), f"{out}/rank_state")
     return reports
 
 
@@ -251,8 +272,7 @@ def rank_iteration(spark: SparkSession, tables: str, out: str | None = None, dam
     out = out or job_folder(spark, "rank_iteration")
     stepped.write.mode("errorifexists").parquet(f"{out}/state")
     saved = spark.read.parquet(f"{out}/state")
-    write_lines(saved.select("run_name", "iteration", rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line")),
-                f"{out}/lines", partition_by=("run_name", "iteration"))
+    write_rank_state(saved, f"{out}/lines", partition_by=("run_name", "iteration"), strict=False)
     return saved
 
 
@@ -305,7 +325,7 @@ def resume_rank_state(spark: SparkSession, tables: str, out: str | None = None,
         every = computed[0]
         for part in computed[1:]:
             every = every.unionByName(part)
-        _write_states(every, merged_lists(lines, RUN), ("run_name", "iteration"), f"{out}/rank_state")
+        _write_states(every, lines, ("run_name", "iteration"), f"{out}/rank_state")
     _write_reports(report(final, RUN, factor), RUN, f"{out}/reports")
     return result
 

@@ -89,39 +89,54 @@ def count_line(n: Column) -> Column:
 
 
 _BREAKS_RE = r"[\t\n\r]"
+# Folder beside written lines for the rows whose names would break the format. Readers of the lines pass over it.
+UNWRITABLE = "_unwritable"
 
 
-def _checked(text: Column, title: Column, links: Column | None = None) -> Column:
-    """``text``, or an error when the title or a link would break the line format."""
+def breaks_lines(title: Column, links: Column | None = None) -> Column:
+    """True when the title or a link holds a tab or line break, so a line of them would read back as others."""
     bad = F.coalesce(F.regexp_like(title, F.lit(_BREAKS_RE)), F.lit(False))
     if links is not None:
         bad = bad | F.coalesce(F.exists(links, lambda x: F.regexp_like(x, F.lit(_BREAKS_RE))), F.lit(False))
-    return F.when(bad, F.raise_error(F.lit("a title or link holds a tab or line break"))).otherwise(text)
+    return bad
 
 
-def adjacency_line(title: Column, links: Column) -> Column:
+def _checked(text: Column, bad: Column, strict: bool) -> Column:
+    """``text``; where it would break the line format an error, or null when not ``strict``."""
+    broken = F.raise_error(F.lit("a title or link holds a tab or line break")) if strict else F.lit(None)
+    return F.when(bad, broken).otherwise(text)
+
+
+def adjacency_line(title: Column, links: Column, strict: bool = True) -> Column:
     """``title<TAB>link<TAB>...``; a lone trailing tab for an empty list."""
-    return _checked(F.concat(title, F.lit("\t"), F.array_join(links, "\t")), title, links)
+    return _checked(F.concat(title, F.lit("\t"), F.array_join(links, "\t")), breaks_lines(title, links), strict)
 
 
-def rank_state_line(title: Column, rank: Column, links: Column) -> Column:
+def rank_state_line(title: Column, rank: Column, links: Column, strict: bool = True) -> Column:
     """``title<TAB>rank<TAB>link...``; reading the rank back gives the same double."""
     line = F.concat(title, F.lit("\t"), rank.cast("double").cast("string"), F.lit("\t"), F.array_join(links, "\t"))
-    return _checked(line, title, links)
+    return _checked(line, breaks_lines(title, links), strict)
 
 
-def report_line(title: Column, rank: Column) -> Column:
-    return _checked(F.concat(title, F.lit("\t"), float_text(rank)), title)
+def report_line(title: Column, rank: Column, strict: bool = True) -> Column:
+    return _checked(F.concat(title, F.lit("\t"), float_text(rank)), breaks_lines(title), strict)
 
 
 def write_lines(lines: DataFrame, path: str, line: str = "line", partition_by: Sequence[str] = ()) -> None:
-    """Write one text line per row as part files; refuses an existing folder."""
-    writer = lines.select(*partition_by, F.col(line).alias("value")).write.mode("errorifexists")
+    """Write one text line per row as part files, none for a null line; refuses an existing folder."""
+    kept = lines.select(*partition_by, F.col(line).alias("value")).where(F.col("value").isNotNull())
+    writer = kept.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 
 
+def set_aside(rows: DataFrame, path: str) -> None:
+    """Save ``rows``, which no line can hold, as a table in the folder of lines ``path``; nothing when there are none."""
+    if not rows.isEmpty():
+        rows.write.mode("errorifexists").parquet(f"{path}/{UNWRITABLE}")
+
+
 def write_single_file(lines: DataFrame, order: Sequence[Column], folder: str, name: str,
                       line: str = "line") -> str:
     """Write ``lines`` sorted by ``order`` as the one file ``folder/name``.
@@ -129,12 +144,18 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], folder: str, na
     The sort runs range-partitioned in parallel and is materialised; one task
     then streams the sorted ranges into a single part file, which is moved to
     its final name. With no ``order`` the rows are written as they come.
+    Sorted rows with a null line go to the table ``folder/_unwritable/name``.
     Returns the file path.
     """
     spark = lines.sparkSession
     if order:
         ranged = lines.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-        sorted_lines = cut_lineage(ranged.select(F.col(line).alias("value")))
+        others = F.struct(*[c for c in lines.columns if c != line])
+        saved = cut_lineage(ranged.select(F.col(line).alias("value"), F.when(F.col(line).isNull(), others).alias("row")))
+        sorted_lines = saved.where(F.col("value").isNotNull()).select("value")
+        unwritable = saved.where(F.col("value").isNull()).select("row.*")
+        if not unwritable.isEmpty():
+            unwritable.write.mode("errorifexists").parquet(f"{folder}/{UNWRITABLE}/{name}")
     else:
         sorted_lines = lines.select(F.col(line).alias("value"))
     staging = f"{folder}/_staging_{name}"
@@ -154,13 +175,23 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], folder: str, na
 
 
 def write_adjacency(adjacency: DataFrame, path: str, title: str = "title", links: str = "links",
-                    partition_by: Sequence[str] = ()) -> None:
-    """Write ``(title, links)`` rows as adjacency lines; an empty list keeps its trailing tab."""
-    lines = adjacency.select(*partition_by, adjacency_line(F.col(title), F.col(links)).alias("line"))
+                    partition_by: Sequence[str] = (), strict: bool = True) -> None:
+    """Write ``(title, links)`` rows as adjacency lines; an empty list keeps its trailing tab.
+
+    A tab or line break in a name is an error. When not ``strict``, such rows go to the table ``path/_unwritable``.
+    """
+    lines = adjacency.select(*partition_by, adjacency_line(F.col(title), F.col(links), strict).alias("line"))
     write_lines(lines, path, partition_by=partition_by)
+    if not strict:
+        set_aside(adjacency.where(breaks_lines(F.col(title), F.col(links))), path)
 
 
-def write_rank_state(state: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``(title, rank, links)`` rows as rank-state lines; the ranks read back unchanged."""
-    lines = state.select(*partition_by, rank_state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
-    write_lines(lines, path, partition_by=partition_by)
+def write_rank_state(state: DataFrame, path: str, partition_by: Sequence[str] = (), strict: bool = True) -> None:
+    """Write ``(title, rank, links)`` rows as rank-state lines; the ranks read back unchanged.
+
+    Names with a tab or line break are treated as in ``write_adjacency``.
+    """
+    line = rank_state_line(F.col("title"), F.col("rank"), F.col("links"), strict)
+    write_lines(state.select(*partition_by, line.alias("line")), path, partition_by=partition_by)
+    if not strict:
+        set_aside(state.where(breaks_lines(F.col("title"), F.col("links"))), path)
