@@ -1,6 +1,6 @@
-"""Quick estimates over the dump, each from one scan without shuffling distinct values.
+"""Quick answers about the dump, each from one scan and without building the link graph.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each
+The page count uses a HyperLogLog++ sketch (``approx_count_distinct``): each
 task folds its rows into a fixed-size sketch and only the sketches are merged,
 so the cost does not grow with the number of distinct values.
 """
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.dump import mentions, page_records, usable_pages
 
-# Relative standard deviation of the sketches (2^14 registers each). Errors of
-# about 1% keep even the difference of two estimates inside a 5% bound.
+# Relative standard deviation of the sketch (2^14 registers).
 SKETCH_RSD = 0.01
 
 
@@ -26,23 +25,18 @@ def approx_page_count(spark: SparkSession, tables: str, rsd: float = SKETCH_RSD)
     return titles.agg(F.approx_count_distinct("title", rsd).cast("double").alias("n_estimate"))
 
 
-def approx_distinct_link_targets(spark: SparkSession, tables: str, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct link targets, and how many of them name no page.
+def approx_distinct_link_targets(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct link targets, and how many of them name no page, from one scan and one grouping by name.
 
-    The red count is the sketch of targets and titles together minus the
-    sketch of titles alone, so no join with the page set is needed.
-    Columns: targets_estimate, red_estimate.
+    Few red links among many pages would drown in the error of sketches, so names are counted; each
+    task first reduces its rows to distinct names. Columns: targets_estimate, red_estimate.
     """
-    table = mentions(page_records(spark, tables))
-    target = F.when(F.col("target").isNotNull() & (F.col("target") != F.col("title")), F.col("target"))
-    element = F.when(F.col("k") == 0, F.col("title")).otherwise(target)
-    sketches = table.agg(
-        F.approx_count_distinct(target, rsd).alias("targets"),
-        F.approx_count_distinct(F.when(F.col("k") == 0, F.col("title")), rsd).alias("titles"),
-        F.approx_count_distinct(element, rsd).alias("both"))
-    return sketches.select(
-        F.col("targets").cast("double").alias("targets_estimate"),
-        F.greatest(F.col("both") - F.col("titles"), F.lit(0)).cast("double").alias("red_estimate"))
+    is_page = F.col("k") == 0
+    table = mentions(page_records(spark, tables)).where(is_page | (F.col("target") != F.col("title")))
+    names = table.groupBy(F.when(is_page, F.col("title")).otherwise(F.col("target")).alias("name")).agg(
+        F.max(is_page).alias("page"), F.max(~is_page).alias("linked"))
+    return names.where("linked").agg(
+        F.count(F.lit(1)).cast("double").alias("targets_estimate"), F.count_if(~F.col("page")).cast("double").alias("red_estimate"))
 
 
 def approx_top_cited_pages(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:

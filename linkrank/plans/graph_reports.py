@@ -144,11 +144,19 @@ def redirect_pages(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce("found", F.lit(False)).alias("target_exists"))
 
 
+# Greek small letters with a iota subscript. Full upper-casing writes the iota out as a second letter; their
+# one-character capitals stand 8 (in the rows of eight) or 9 places further on.
+_IOTA_ROWS = [chr(start + i) for start in (0x1F80, 0x1F90, 0x1FA0) for i in range(8)]
+_IOTA_SINGLE = [chr(0x1FB3), chr(0x1FC3), chr(0x1FF3)]
+_IOTA_SMALL = "".join(_IOTA_ROWS + _IOTA_SINGLE)
+_IOTA_CAPITAL = "".join([chr(ord(c) + 8) for c in _IOTA_ROWS] + [chr(ord(c) + 9) for c in _IOTA_SINGLE])
+
+
 def _upper_first(t: F.Column) -> F.Column:
-    """First character upper-cased by the one-character mapping; unchanged when that would lengthen it."""
+    """First character upper-cased by the one-character mapping; unchanged when it has none."""
     first = F.substring(t, 1, 1)
     upper = F.upper(first)
-    mapped = F.when(F.length(upper) == 1, upper).otherwise(first)
+    mapped = F.when(F.length(upper) == 1, upper).otherwise(F.translate(first, _IOTA_SMALL, _IOTA_CAPITAL))
     return F.concat(mapped, F.substring(t, 2, 2**31 - 1))
 
 
