@@ -102,3 +102,10 @@ def float_text(col: Column) -> Column:
         .when(F.isnan(f) | (F.abs(f) < F.lit(1e7)) | (F.abs(f) == F.lit(float("inf"))), f.cast("string"))
         .otherwise(F.coalesce(*candidates, f.cast("string")))
     )
+
+
+def timestamp(record: Column) -> Column:
+    """Text between the first ``<timestamp>`` and the next ``</timestamp>``; null when either is missing."""
+    start = F.instr(record, "<timestamp>") + 11
+    end = F.call_function("locate", F.lit("</timestamp>"), record, start)
+    return F.when((start > 11) & (end > 0), F.substring(record, start, end - start))

@@ -439,3 +439,23 @@ FROM (SELECT 1 AS iteration, title, rank FROM c1 UNION ALL SELECT 12, title, ran
 WHERE CAST(k.rank AS FLOAT) >= CAST(3.0 / t.n AS FLOAT)
 """
 )
+
+LINK_HISTORY_SQL = DUMP_CTES + """
+, stamped AS (
+  SELECT p.record_id, p.title, substr(r.record, instr(r.record, '<timestamp>') + 11) AS rest
+  FROM pages p JOIN records r USING (record_id) WHERE contains(r.record, '<timestamp>')
+), newest AS (
+  SELECT title, split_part(rest, '</timestamp>', 1) AS version, max(record_id) AS record_id
+  FROM stamped WHERE contains(rest, '</timestamp>') GROUP BY ALL
+), versions AS (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY version) AS v FROM newest
+), listed AS (
+  SELECT f.title, f.target, v, v - row_number() OVER (PARTITION BY f.title, f.target ORDER BY v) AS run
+  FROM first_links f JOIN versions USING (record_id)
+), runs AS (
+  SELECT title, target, min(v) AS first, max(v) + 1 AS after FROM listed GROUP BY title, target, run
+)
+SELECT r.title, r.target, a.version AS added, b.version AS removed
+FROM runs r JOIN versions a ON a.title = r.title AND a.v = r.first
+LEFT JOIN versions b ON b.title = r.title AND b.v = r.after
+"""

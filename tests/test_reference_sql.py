@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import same_as_sql, tables_at
-from linkrank.plans import dump_jobs, dump_rank, dump_sql, graph_reports, line_checks, runs, runs_sql
+from linkrank.plans import dump_jobs, dump_rank, dump_sql, graph_reports, line_checks, link_changes, runs, runs_sql
 
 JOBS = {
     "read_tagged_records": (dump_jobs.read_tagged_records, dump_sql.READ_TAGGED_RECORDS_SQL),
@@ -43,6 +43,7 @@ JOBS = {
     "invalid_records": (graph_reports.invalid_records, dump_sql.INVALID_RECORDS_SQL),
     "rejected_links": (graph_reports.rejected_links, dump_sql.REJECTED_LINKS_SQL),
     "dump_summary": (graph_reports.dump_summary, dump_sql.DUMP_SUMMARY_SQL),
+    "link_history": (link_changes.link_history, dump_sql.LINK_HISTORY_SQL),
     "read_adjacency": (runs.read_adjacency, runs_sql.READ_ADJACENCY_SQL),
     "read_rank_state": (runs.read_rank_state, runs_sql.READ_RANK_STATE_SQL),
     "adjacency_out_degree": (runs.adjacency_out_degree, runs_sql.ADJACENCY_OUT_DEGREE_SQL),
