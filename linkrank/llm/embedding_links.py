@@ -16,8 +16,11 @@ from linkrank.session import cut_lineage
 
 PIVOTS = 1024
 NEAREST = 8
+SHARED = 2
 COSINE = 0.9
 BLOCK = 2048
+# Pivots are counted on this many 64-bit words; two pivots on one bit can only raise a count.
+WORDS = 4
 
 
 def pick_pivots(vectors: DataFrame, count: int = PIVOTS, apart: float = 0.6) -> np.ndarray:
@@ -42,7 +45,7 @@ def unit_rows(column: pa.Array) -> np.ndarray:
 
 
 def describe(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int = NEAREST) -> DataFrame:
-    """Add ``size``, each vector's length, and ``near``, the numbers of its nearest pivots, in any order.
+    """Add ``size``, each vector's length, and ``near``, the numbers of its nearest pivots, the nearest first.
 
     Pivots are given by length; vectors of a length without any all have number 0.
     """
@@ -55,7 +58,9 @@ def describe(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int = N
                 close = np.zeros((part.num_rows, 1), np.int32)
                 if size in pivots:
                     k = min(nearest, len(pivots[size]))
-                    close = np.argpartition(-(unit_rows(part.column("v")) @ pivots[size].T), k - 1, axis=1)[:, :k].astype(np.int32)
+                    apart = -(unit_rows(part.column("v")) @ pivots[size].T)
+                    close = np.argpartition(apart, k - 1, axis=1)[:, :k]
+                    close = np.take_along_axis(close, np.argsort(np.take_along_axis(apart, close, 1), 1), 1).astype(np.int32)
                 bounds = pa.array(np.arange(len(close) + 1, dtype=np.int32) * close.shape[1])
                 added = [pa.array(np.full(len(close), size, np.int32)), pa.ListArray.from_arrays(bounds, pa.array(close.ravel()))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "size", "near"])
@@ -63,6 +68,32 @@ def describe(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int = N
     return vectors.mapInArrow(order, StructType([*vectors.schema, StructField("size", IntegerType()), StructField("near", ArrayType(IntegerType()))]))
 
 
+def _candidates(x: np.ndarray, y: np.ndarray, shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of two sets of pivot lists with ``shared`` pivots in common, or with the same nearest one."""
+
+    def bits(near: np.ndarray) -> np.ndarray:
+        words = np.zeros((len(near), WORDS), np.uint64)
+        for pivot in near.T:
+            words[np.arange(len(near)), pivot // 64 % WORDS] |= np.uint64(1) << (pivot % 64).astype(np.uint64)
+        return words
+
+    count = np.zeros((len(x), len(y)), np.uint8)
+    for a, b in zip(bits(x).T, bits(y).T):
+        count += np.bitwise_count(a[:, None] & b)
+    return np.nonzero((count >= shared) | (x[:, :1] == y[:, 0]))
+
+
+def _close(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs (a, b) of rows of ``x`` and ``y`` whose cosine is high enough."""
+    if len(a) * 16 > len(x) * len(y):
+        # Most of a dense group is compared: one matrix product is faster than single pairs.
+        near = (x @ y.T)[a, b] >= cosine
+    else:
+        step = max(1, (1 << 21) // x.shape[1])
+        near = np.concatenate([np.zeros(0, bool), *[np.einsum("ij,ij->i", x[a[i:i + step]], y[b[i:i + step]]) >= cosine for i in range(0, len(a), step)]])
+    return a[near], b[near]
+
+
 def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Direct links and local roots of the vectors of each block pair."""
     for batch in whole_groups(batches, ["size", "p", "i", "j"]):
@@ -78,7 +109,7 @@ def _linked(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Rec
             rep, copies, side = (column[c][at:to] for c in ("rep", "copies", "side"))
             cross = column["i"][at] != column["j"][at]
             x, y = (np.flatnonzero(side == column[c][at]) if cross else np.arange(to - at) for c in ("i", "j"))
-            a, b = np.nonzero(unit[x] @ unit[y].T >= cosine)
+            a, b = _close(unit[x], unit[y], *_candidates(near[x], near[y], SHARED), cosine)
             a, b = x[a], y[b]
             a, b = (a, b) if cross else (a[a < b], b[a < b])
             # Vectors that share several pivots meet in several lists; the list of the smallest counts.
@@ -105,10 +136,9 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     more), ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (that is its own). Null,
     zero and empty vectors and those with null or non-finite components link with nothing, and
     others only with vectors of their length. Equal vectors are compared once. A vector is listed under each of its 8
-    nearest pivots, so two vectors meet if they share one of those (about 999 of 1000 pairs at a
-    cosine of 0.9, more of closer ones); lists of more than ``block``
-    vectors are cut into blocks, and each pair of blocks is a group of its own. Where few pivots
-    lie far enough apart, or a length has at most ``block`` vectors, all vectors meet.
+    nearest pivots. Within a list, those pairs are compared that share two pivots or have the same
+    nearest one: about 99 of 100 pairs at a cosine of 0.9, more of closer ones, and few others. Lists
+    of more than ``block`` vectors are cut into blocks, and each pair of blocks is a group of its own.
     """
     v = F.col("v")
     good = F.size(v).__gt__(0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
@@ -117,8 +147,9 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     address: list[Column] = [F.xxhash64("v").alias("h1"), F.hash("v").alias("h2")]
     rows = rows.select("vec_id", F.when(usable, v).alias("v"))
     distinct = cut_lineage(rows.where("v IS NOT NULL").groupBy(*address).agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")))
-    large = distinct.groupBy(F.size("v").alias("size")).count().where(F.col("count") > block).collect()
-    pivots = {r["size"]: pick_pivots(distinct.where(F.size("v") == r["size"])) for r in large}
+    # So few vectors of one length would all share their pivots.
+    lengths = distinct.groupBy(F.size("v").alias("size")).count().where(F.col("count") > NEAREST).collect()
+    pivots = {r["size"]: pick_pivots(distinct.where(F.size("v") == r["size"])) for r in lengths}
     near = describe(distinct.select("rep", "copies", "v"), pivots)
     listed = near.withColumn("p", F.explode("near"))
     lists = listed.groupBy("size", "p").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
