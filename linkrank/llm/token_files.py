@@ -34,7 +34,7 @@ from linkrank.session import job_folder
 BLOCK = 256
 HEAD = 8
 CHUNK_IDS = 1 << 18
-CHUNKS = "shard int, chunk int, n_ids long, documents array<bigint>, lengths array<bigint>, payload binary"
+CHUNKS = "shard int, chunk int, start long, n_ids long, documents array<bigint>, lengths array<bigint>, payload binary"
 
 
 def compress(ids: np.ndarray, share: float = 0.98) -> bytes:
@@ -105,13 +105,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, shard, number = library_coder(tokenizer), TaskContext.get().partitionId(), 0
+        start = 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
             ids = np.concatenate([x[2] for x in held])
-            row = {"shard": shard, "chunk": number, "n_ids": len(ids), "documents": [d for x in held for d in x[0]],
+            row = {"shard": shard, "chunk": number, "start": start, "n_ids": len(ids), "documents": [d for x in held for d in x[0]],
                    "lengths": np.concatenate([x[1] for x in held]), "payload": compress(ids)}
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
         for part in text_slices(batches, limit=1 << 19):
@@ -122,6 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             held.append((part.column("id").to_pylist(), size, closed))
             if sum(len(x[2]) for x in held) >= CHUNK_IDS:
                 yield close()
+                start += sum(len(x[2]) for x in held)
                 held.clear()
                 number += 1
         if held:
@@ -149,12 +151,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each written file, whatever the number of documents: small enough to broadcast.
     shards = table.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     before_shard = shards.select("shard", F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_shard"))
-    sizes = table.select("shard", "chunk", "n_ids")
-    earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = sizes.join(F.broadcast(before_shard), "shard").select(
-        "shard", "chunk", (F.col("before_shard") + F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))).alias("before"))
-    # And one for each chunk of 260,000 token ids.
-    placed = table.join(F.broadcast(chunks), ["shard", "chunk"])
+    placed = table.join(F.broadcast(before_shard), "shard").withColumn("before", F.col("before_shard") + F.col("start"))
     return placed.select("before", "documents", "lengths", "payload").mapInArrow(documents, "doc_id long, start long, ids binary")
 
 
