@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.quality_rules import bound
-from linkrank.session import job_folder
+from linkrank.session import is_complete_table, job_folder
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def with_findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] =
     current = ledger.withColumn("place", order[F.concat_ws(":", "kind", "version")]).where("place IS NOT NULL AND size(spans) > 0")
     spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.col("place"), s["end"].alias("end"), F.col("kind")))
     # One row per rule and text: a group has no more rows than there are rules.
-    per_text = current.groupBy("blob").agg(F.flatten(F.collect_list(spans)).alias("secrets"))
+    per_text = current.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list(spans))).alias("secrets"))
     per_text = per_text.select("blob", F.transform(F.array_sort("secrets"), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
     joined = docs.drop("secrets").withColumn("blob", address(F.col("text"))).join(per_text, "blob", "left").drop("blob")
     return joined.withColumn("secrets", F.coalesce("secrets", F.array().cast("array<struct<kind: string, start: int, end: int>>")))
@@ -118,10 +118,21 @@ def update_ledger(docs: DataFrame, path: str, ledger: DataFrame | None = None, r
     return new if ledger is None else ledger.unionByName(new)
 
 
-def documents_with_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Number of secrets of each kind in every document, with all spans and a digest of them."""
+def extend_ledger(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add what the ledger in ``folder`` lacks to it, a new folder the first time, and return the whole ledger."""
+    spark = docs.sparkSession
+    known = spark.read.parquet(folder) if is_complete_table(spark, folder) else None
+    scan_unseen(docs, known, rules).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def documents_with_secrets(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Number of secrets of each kind in every document, with all spans and a digest of them.
+
+    Runs that name the same folder ``ledger`` scan only texts and rule versions that are new to it.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    found = with_findings(docs, update_ledger(docs, job_folder(spark, "secrets-ledger"))).drop("text")
+    found = with_findings(docs, extend_ledger(docs, ledger or job_folder(spark, "secrets-ledger"))).drop("text")
     kinds = F.transform("secrets", lambda s: s["kind"])
     count = {f"n_{r.kind}": (F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long") for r in RULES}
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
