@@ -24,7 +24,7 @@ from linkrank.session import cut_lineage
 WORDS = 5
 SHORT_LIST = 32
 BLOCK = 1024
-FREQUENT = 1 << 18
+COST_BITS = 20
 SKETCH = 256
 FILTER_BITS = 24
 
@@ -99,15 +99,12 @@ def _deletions(value: np.ndarray, segment: np.ndarray, allowed: int, band: int)
     return mixed(np.concatenate(found) ^ U(0x5851F42D4C957F2D))
 
 
-def signatures(value: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sets, and the row of each. ``frequent`` has the frequent shingles, by rising cost, as (hash, cost) sorted by hash."""
+def signatures(value: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sets, and the row of each. ``costs`` are those of ``shingle_costs``."""
     size = np.diff(bounds)
     low = np.floor(np.log2(np.maximum(size + -(-3 * size // 4), 1))).astype(np.int64)
     high = np.floor(np.log2(np.maximum(size + 4 * size // 3, 1))).astype(np.int64)
-    cost = np.zeros(len(value), np.int64)
-    if len(frequent[0]):
-        at = np.minimum(np.searchsorted(frequent[0], value), len(frequent[0]) - 1)
-        cost = np.where(frequent[0][at] == value, frequent[1][at].astype(np.int64), 0)
+    cost = costs[(value >> U(64 - COST_BITS)).astype(np.int64)]
     signature, owner = [], []
     for band, rows in ((low, size > 0), (high, (size > 0) & (high > low))):
         chosen = np.flatnonzero(rows)
@@ -213,23 +210,30 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
-def _frequent_shingles(text: DataFrame, share: int = 16, limit: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles in a sample of one text in ``share``, with their counts, sorted by hash.
+def shingle_costs(text: DataFrame) -> np.ndarray:
+    """How many shingles of all texts have each value of the upper ``COST_BITS`` bits of their hash.
 
-    They only order a set's signatures by cost, so links don't depend on the sample.
+    The table has a fixed size. A frequent shingle makes its number large, whatever rare ones share it.
     """
+    pieces = 16
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << COST_BITS, np.int64)
         for part in text_slices(batches):
-            value, count = np.unique(shingle_sets(part.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(count)], ["shingle", "n"])
+            np.add.at(seen, (shingle_sets(part.column("text"))[0] >> U(64 - COST_BITS)).astype(np.int64), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(pieces)), binary_column(seen, np.arange(pieces + 1) * (len(seen) // pieces))], ["piece", "seen"])
 
-    sample = text.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0)
-    counts = sample.mapInArrow(explode, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
-    table = counts.orderBy(F.desc("n"), "shingle").limit(limit).toArrow()
-    value, count = table.column("shingle").to_numpy().view(np.uint64), table.column("n").to_numpy()
-    order = np.argsort(value)
-    return value[order], count[order].astype(np.int32)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, seen in zip(batch.column("piece").to_pylist(), batch.column("seen").to_pylist()):
+                total[piece] = total.get(piece, 0) + np.frombuffer(seen, np.int64)
+        for piece, seen in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([seen.tobytes()])], ["piece", "seen"])
+
+    schema = "piece long, seen binary"
+    table = text.select("text").mapInArrow(count, schema).repartition(pieces, "piece").mapInArrow(add_up, schema).toArrow().sort_by("piece")
+    return np.frombuffer(b"".join(table.column("seen").to_pylist()), np.int64) if table.num_rows else np.zeros(1 << COST_BITS, np.int64)
 
 
 def _address_filter(addresses: DataFrame) -> np.ndarray:
@@ -253,7 +257,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     described = cut_lineage(text.mapInArrow(describe, "doc_id long, address long, n_shingles long, histogram binary"))
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("address").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("histogram").alias("h"))
-    frequent = _frequent_shingles(text)
+    costs = shingle_costs(text)
 
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)  # addresses of this task, so that copies aren't sent again
@@ -265,7 +269,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
             fresh &= ~np.isin(address, seen)
             seen = np.concatenate([seen, address[fresh]])
             size = np.diff(bounds)[fresh]
-            signature, row = signatures(value[ranges(bounds[:-1][fresh], size)], np.concatenate([[0], np.cumsum(size)]), frequent)
+            signature, row = signatures(value[ranges(bounds[:-1][fresh], size)], np.concatenate([[0], np.cumsum(size)]), costs)
             order = np.argsort(signature)
             signature, owner = signature[order], address[fresh][row[order]]
             cuts = np.searchsorted(signature, np.arange(256, dtype=np.uint64) << U(56))
