@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 through U+0020: what a "strip" removes from both ends of a
 # title, link or piece of a line (the classic trim of Java strings).
-_STRIP_RE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_STRIPPED = "".join(map(chr, range(0x21)))
 # The six ASCII whitespace characters of the link rules: space, tab, newline,
 # vertical tab, form feed and carriage return.
-_WHITESPACE_RE = r"[ \t\n\x0B\f\r]"
+_WHITESPACE = " \t\n\x0B\f\r"
 # A wiki link: two opening brackets, anything but a colon or closing bracket,
 # two closing brackets.
 LINK_RE = r"\[\[[^:\]]*\]\]"
@@ -22,9 +22,17 @@ LINK_RE = r"\[\[[^:\]]*\]\]"
 MAX_LINK_UNITS = 100
 
 
+def evaluated_once(col: Column) -> Column:
+    """``col`` as a row generator with exactly one row, for a costly value that later filters use.
+
+    Spark moves filters ahead of a projection and puts a copy of the whole expression into each; a generator stays.
+    """
+    return F.explode(F.array(col))
+
+
 def strip_controls(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(col, _STRIP_RE, "")
+    return F.btrim(col, F.lit(_STRIPPED))
 
 
 def is_blank(col: Column) -> Column:
@@ -52,7 +60,7 @@ def normalise_target(inner: Column) -> Column:
     decode entities, then strip control characters and spaces at both ends.
     """
     target = F.substring_index(inner, "|", 1)
-    target = F.regexp_replace(target, _WHITESPACE_RE, "_")
+    target = F.translate(target, _WHITESPACE, "_" * len(_WHITESPACE))
     return strip_controls(decode_entities(target))
 
 

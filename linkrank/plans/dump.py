@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import MAX_LINK_UNITS, link_inner, normalise_target, utf16_length_at_most
+from linkrank.functions.text import MAX_LINK_UNITS, evaluated_once, link_inner, normalise_target, utf16_length_at_most
 from linkrank.operators.extract import (
     extract_pages,
     is_redirect,
@@ -25,7 +25,7 @@ from linkrank.operators.extract import (
 from linkrank.operators.graph import Graph, drop_red_links
 from linkrank.operators.rank import prepare_edges
 from linkrank.session import cut_lineage
-from linkrank.sources.dump import read_page_records, with_records
+from linkrank.sources.dump import read_page_records, tagged_record, with_records
 
 
 def page_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,7 +51,7 @@ def blocks_with_status(blocks: DataFrame) -> DataFrame:
 
 def usable_pages(blocks: DataFrame) -> DataFrame:
     """Rows of usable blocks (repeats not yet removed) with title and body."""
-    recs = with_records(blocks).where(F.col("record").isNotNull())
+    recs = blocks.select("*", evaluated_once(tagged_record(F.col("xml"))).alias("record")).where(F.col("record").isNotNull())
     return extract_pages(recs).withColumn("raw_title", raw_title("record"))
 
 
@@ -82,7 +82,7 @@ def mentions(blocks: DataFrame, more: dict[str, Column] | None = None) -> DataFr
     target = F.when(F.col("m").isNotNull(), normalise_target(link_inner(F.col("m"))))
     return (
         rows.where(kept)
-        .select("record_id", "title", "redirect", *added, F.col("k").cast("int").alias("k"), target.alias("target"))
+        .select("record_id", "title", "redirect", *added, F.col("k").cast("int").alias("k"), evaluated_once(target).alias("target"))
         .where(F.col("target").isNull() | (F.col("target") != ""))
         .where((F.col("k") == 0) | F.col("target").isNotNull())
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import extract_pages, link_targets, parse_pages
+from linkrank.plans.dump import mentions
 from linkrank.sources.dump import tagged_record
 
 LINK_CASES = [
@@ -81,3 +82,12 @@ def test_dedupe_keeps_first_and_drops_self(spark):
 def test_tagged_record(spark, block, expected):
     df = spark.createDataFrame([(block,)], "xml string")
     assert df.select(tagged_record(F.col("xml"))).first()[0] == expected
+
+
+def test_costly_texts_are_evaluated_once(spark):
+    blocks = spark.createDataFrame([(1, "<page><title>A</title><text>[[ B\tc |label]]</text></page>")], "record_id long, xml string")
+    rows = mentions(blocks)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", |, 1)") == 1
+    assert not any("<page>" in line for line in plan.splitlines() if "Filter" in line)
+    assert [r["target"] for r in rows.orderBy("k").collect()] == [None, "_B_c_"]
