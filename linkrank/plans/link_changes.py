@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import timestamp
-from linkrank.operators.ordering import with_positions
+from linkrank.operators.ordering import with_next
 from linkrank.plans.dump import mentions, page_records
 from linkrank.session import cut_lineage
 
@@ -15,21 +15,17 @@ def link_history(spark: SparkSession, tables: str) -> DataFrame:
     """When each link was added to its page and when it was removed again; red links included.
 
     The versions of a page are its records with a timestamp, in the order of those; of equal ones the greatest record
-    id counts. Only the turns of a link are kept: the versions that list it first and those that no longer do. The
-    first turns of each kind belong together, then the second, and so on, so no page's versions and no link's turns
-    have to fit one task. Columns: title, target, added, removed (null while the newest version lists the link).
+    id counts. Only the turns of a link are kept: the versions that list it first and those that no longer do. They
+    alternate, so a link's removal is the turn after its addition. No page's versions and no link's turns have to fit
+    one task. Columns: title, target, added, removed (null while the newest version lists the link).
     """
     table = cut_lineage(mentions(page_records(spark, tables), {"version": timestamp(F.col("record"))}))
     stamped = table.where("k = 0 AND version IS NOT NULL").groupBy("title", "version").agg(F.max("record_id").alias("record_id"))
-    versions = cut_lineage(with_positions(stamped, [F.col("version")], "v", ("title",)))
-    links = table.where("target <> title").select("record_id", "target").distinct().join(versions, "record_id")
-    # A link counts 1 in its own version and -1 in the next; where it goes on, the two cancel out.
-    marks = F.explode(F.array(F.struct("v", F.lit(1).alias("turn")), F.struct((F.col("v") + 1).alias("v"), F.lit(-1).alias("turn"))))
-    turns = links.select("title", "target", marks.alias("m")).groupBy("title", "target", "m.v").agg(F.sum("m.turn").alias("turn")).where("turn <> 0")
-    turns = cut_lineage(turns)
-    times = versions.select("title", "v", "version")
-    link = ("title", "target")
-    added = with_positions(turns.where("turn > 0"), [F.col("v")], "run", link).join(times, ["title", "v"])
-    removed = with_positions(turns.where("turn < 0"), [F.col("v")], "run", link).join(times, ["title", "v"], "left")
-    return added.select(*link, "run", F.col("version").alias("added")).join(
-        removed.select(*link, "run", F.col("version").alias("removed")), [*link, "run"]).drop("run")
+    versions = with_next(stamped, "version", "version", "following", ("title",))
+    links = table.where("target <> title").select("record_id", "target").join(versions, "record_id")
+    # A link is listed at its own version and may end at the next; where it goes on, both stand at one time.
+    marks = F.explode(F.array(F.struct(F.col("version").alias("time"), F.lit(True).alias("listed")), F.struct(F.col("following").alias("time"), F.lit(False).alias("listed"))))
+    turns = links.select("title", "target", marks.alias("m")).select("title", "target", "m.*").where("time IS NOT NULL").groupBy("title", "target", "time").agg(
+        F.bool_or("listed").alias("listed"), F.bool_and("listed").alias("added")).where("added OR NOT listed")
+    return with_next(turns.drop("listed"), "time", "time", "removed", ("title", "target")).where("added").select(
+        "title", "target", F.col("time").alias("added"), "removed")
