@@ -5,13 +5,13 @@ every edge ``u -> v`` (a repeated edge each time), the share
 ``f32(f32(r(u)) / outdeg(u))``. A page without out-links passes nothing on,
 and ranks are never renormalised, so rank mass leaks through dangling pages.
 
-Plan per step: the edges, partitioned by source once and kept, join the rank
-state; only the state side moves. A source with very many edges is dealt over
-several slices, and its one share row is copied to each, so no partition holds
-all edges of a hot page. The contributions and the state rows are then unioned
-and summed by page with a map-side partial aggregation, so hub targets are
-combined before the one shuffle of the step, whose size is bounded by the
-number of distinct edges.
+Plan per step: pages are numbered once, so the steps move numbers, not titles.
+The edges, partitioned by source once and kept, join the rank state; only the
+state side moves. A source with very many edges is dealt over several slices,
+and its one share row is copied to each, so no partition holds all edges of a
+hot page. The contributions are then summed by page with a map-side partial
+aggregation, so hub targets are combined before they are shuffled, and the sums
+join the state. The shuffle is bounded by the number of distinct edges.
 Each step's state is materialised on shared storage so lineage stays one step
 long and a lost executor costs one step.
 """
@@ -40,8 +40,9 @@ def initial_state(pages: DataFrame, keys: Sequence[str] = (), rank: Column | Non
                         start.cast("double").alias("rank"))
 
 
-def partition_state(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return state.repartition(shuffle_partitions(state.sparkSession), *keys, "title")
+def number_pages(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``id``, a number of its own for each page. It only stays the same once the rows are saved."""
+    return state.repartition(shuffle_partitions(state.sparkSession), *keys, "title").withColumn("id", F.monotonically_increasing_id())
 
 
 def slice_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_EDGES) -> DataFrame:
@@ -67,39 +68,41 @@ def prepare_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_
     return placed
 
 
-def rank_step(state: DataFrame, edges: DataFrame, keys: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
-    """One synchronous step. ``edges`` must only hold targets that are vertices of ``state``.
+def number_edges(edges: DataFrame, state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``edges`` of ``prepare_edges`` with the numbers of their pages in ``state``, placed by source and persisted."""
+    place = [*keys, "src", "slice"]
+    sources = state.where(F.col("out_degree") > 0).select(
+        *keys, F.col("title").alias("src"), F.col("id").alias("from"), F.explode(F.sequence(F.lit(0), F.col("last_slice"))).alias("slice"))
+    targets = state.select(*keys, F.col("title").alias("dst"), F.col("id").alias("to"))
+    numbered = edges.join(sources, place).select(*keys, "dst", "from", "slice", "mult").join(targets, [*keys, "dst"]).select(
+        F.col("from").alias("src"), "slice", F.col("to").alias("dst"), "mult")
+    placed = numbered.repartition(shuffle_partitions(edges.sparkSession), "src", "slice").sortWithinPartitions("src", "slice")
+    return placed.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def rank_step(state: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One synchronous step over the edges of ``number_edges``.
 
     ``last_slice`` in the state is the highest slice that holds edges of the page.
-    The state rows and the contribution rows are unioned and grouped by
-    page once: a single partially aggregated shuffle instead of an
-    aggregation followed by a join back onto the state. Extra state columns
-    are carried along; a ``previous`` column receives the rank before the step.
+    Extra state columns are carried along; a ``previous`` column receives the rank before the step.
     When the state has a ``steps_left`` column, only rows
     with steps left are advanced (and the count goes down), so graphs that
     need different step counts can share the same jobs; graphs never
-    exchange shares, since keys separate them.
+    exchange shares, since no edge leads from one to another.
     """
-    k = list(keys)
-    carried = [c for c in state.columns if c not in (*k, "title")]
     senders = state.where(F.col("out_degree") > 0).select(
-        *k, F.col("title").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"),
+        F.col("id").alias("src"), share(F.col("rank"), F.col("out_degree")).alias("share"),
         F.explode(F.sequence(F.lit(0), F.col("last_slice"))).alias("slice"))
-    contributions = edges.join(senders, [*k, "src", "slice"]).select(
-        *k, F.col("dst").alias("title"), (F.col("share").cast("double") * F.col("mult")).alias("c"),
-        *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried])
-    pages = state.select(*k, "title", F.lit(0.0).alias("c"), *carried)
-    merged = pages.unionByName(contributions).groupBy(*k, "title").agg(
-        F.sum("c").alias("received"), *[F.max(c).alias(c) for c in carried])
-    merged = merged.where(F.col("n").isNotNull())
-    stepped = damped(base_term(F.col("n"), damping), F.col("received"), damping)
+    received = edges.join(senders, ["src", "slice"]).groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.col("share").cast("double") * F.col("mult")).alias("received"))
+    stepped = damped(base_term(F.col("n"), damping), F.coalesce("received", F.lit(0.0)), damping)
     changed = {"rank": stepped}
     if "previous" in state.columns:
         changed["previous"] = F.col("rank")
     if "steps_left" in state.columns:
         changed["rank"] = F.when(F.col("steps_left") > 0, stepped).otherwise(F.col("rank"))
         changed["steps_left"] = F.greatest(F.col("steps_left") - 1, F.lit(0))
-    return merged.withColumns(changed).select(*state.columns)
+    return state.join(received, "id", "left").withColumns(changed).select(*state.columns)
 
 
 def _fingerprint(table: DataFrame) -> str:
@@ -125,7 +128,7 @@ def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence
         raise ValueError("iterations must be >= 0")
     k = list(keys)
     if folder is not None:
-        made_from = [_fingerprint(state0), _fingerprint(edges.drop("slice")), damping, *settings]
+        made_from = ["numbered", _fingerprint(state0), _fingerprint(edges.drop("slice")), damping, *settings]
         claim_folder(state0.sparkSession, folder, " ".join(map(str, made_from)))
     hot = edges.where("slice > 0").groupBy(*k, F.col("src").alias("title")).agg(F.max("slice").alias("last_slice"))
     state0 = state0.join(hot, [*k, "title"], "left").withColumn("last_slice", F.coalesce("last_slice", F.lit(0)))
@@ -133,11 +136,13 @@ def iterate(state0: DataFrame, edges: DataFrame, iterations: int, keys: Sequence
     def keep(df: DataFrame, t: int) -> DataFrame:
         return resume_or_cut(df, None if folder is None else f"{folder}/iteration={t}")
 
-    states = [keep(partition_state(state0, k), 0)]
+    states = [keep(number_pages(state0, k), 0)]
+    numbered = number_edges(edges, states[0], k)
     for t in range(1, iterations + 1):
-        states.append(keep(rank_step(states[-1], edges, k, damping), t))
+        states.append(keep(rank_step(states[-1], numbered, damping), t))
         if stop is not None and stop(t, states[-2], states[-1]):
             break
+    numbered.unpersist()
     return states
 
 

@@ -304,3 +304,15 @@ def test_runs_in_folders_rank_like_tables(spark, tmp_path):
     for (run, own), recorded in zip(lines.items(), (["N=9"], [], [])):
         table = _adjacency_tables(spark, str(tmp_path / str(len(own)) / str(len(recorded)) / run[:3]), own, recorded)
         assert found[run] == {(r["iteration"], r["title"], r["rank"]) for r in runs.rank_adjacency(spark, table, factor=1.0).collect()}
+
+
+def test_steps_move_numbers_not_titles(spark):
+    pages = spark.createDataFrame([(run, t, 1, 2) for run in ("a", "b") for t in ("X", "Y")], "run string, title string, out_degree long, n long")
+    edges = spark.createDataFrame([("a", "X", "Y", 1), ("a", "Y", "X", 1), ("b", "X", "Y", 1), ("b", "Y", "X", 1)], "run string, src string, dst string, mult long")
+    state = rank.number_pages(rank.initial_state(pages, ["run"]), ["run"]).withColumn("last_slice", F.lit(0)).localCheckpoint()
+    numbered = rank.number_edges(rank.prepare_edges(edges, ["run"]), state, ["run"])
+    assert dict(numbered.dtypes) == {"src": "bigint", "slice": "int", "dst": "bigint", "mult": "bigint"}
+    # No edge leads from one run to the other, though their titles are the same.
+    run_of = {r["id"]: r["run"] for r in state.collect()}
+    links = numbered.collect()
+    assert len(run_of) == len(links) == 4 and all(run_of[r["src"]] == run_of[r["dst"]] and r["src"] != r["dst"] for r in links)
