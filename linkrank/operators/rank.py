@@ -50,7 +50,8 @@ def slice_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_ED
     k = list(keys)
     hot = edges.groupBy(*k, "src").agg(F.ceil(F.count(F.lit(1)) / size).alias("slices")).where("slices > 1")
     number = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("slices")), F.lit(0))
-    return edges.join(hot, [*k, "src"], "left").withColumn("slice", number.cast("int")).drop("slices")
+    # At most one row for every ``size`` edges.
+    return edges.join(F.broadcast(hot), [*k, "src"], "left").withColumn("slice", number.cast("int")).drop("slices")
 
 
 def prepare_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_EDGES) -> DataFrame:
@@ -59,12 +60,16 @@ def prepare_edges(edges: DataFrame, keys: Sequence[str] = (), size: int = SLICE_
     Spark knows the partitioning of a persisted plan, so each step shuffles
     only the per-page side of its join and the edges never move again. Lost
     blocks are rebuilt from the edges' own inputs, which callers keep durable
-    (a materialised extraction, or the source tables themselves).
+    (a materialised extraction, or the source tables themselves). Until they
+    are placed, the edges are kept as they come, so the search for hot sources
+    doesn't compute them a second time.
     """
     place = [*keys, "src", "slice"]
-    placed = slice_edges(edges, keys, size).repartition(shuffle_partitions(edges.sparkSession), *place)
+    found = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    placed = slice_edges(found, keys, size).repartition(shuffle_partitions(edges.sparkSession), *place)
     placed = placed.sortWithinPartitions(*place).persist(StorageLevel.MEMORY_AND_DISK)
     placed.count()
+    found.unpersist()
     return placed
 
 

@@ -306,6 +306,19 @@ def test_runs_in_folders_rank_like_tables(spark, tmp_path):
         assert found[run] == {(r["iteration"], r["title"], r["rank"]) for r in runs.rank_adjacency(spark, table, factor=1.0).collect()}
 
 
+def test_edges_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(title):
+        computed.add(1)
+        return title
+
+    rows = spark.createDataFrame([(f"P{i % 7}", f"P{i}", 1) for i in range(40)], "src string, dst string, mult long")
+    edges = rank.prepare_edges(rows.withColumn("src", F.udf(seen, "string")("src")), size=5)
+    assert edges.count() == 40 and edges.where("slice > 0").count() > 0
+    assert computed.value == 40
+
+
 def test_steps_move_numbers_not_titles(spark):
     pages = spark.createDataFrame([(run, t, 1, 2) for run in ("a", "b") for t in ("X", "Y")], "run string, title string, out_degree long, n long")
     edges = spark.createDataFrame([("a", "X", "Y", 1), ("a", "Y", "X", 1), ("b", "X", "Y", 1), ("b", "Y", "X", 1)], "run string, src string, dst string, mult long")
