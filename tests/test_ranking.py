@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from linkrank import session
 from linkrank.operators import graph, rank
 from linkrank.plans.dump_rank import COUNT_FILE, ITER1_FILE, ITER8_FILE, OUTLINK_FILE
-from linkrank.plans import dump_jobs, dump_rank, runs
+from linkrank.plans import dump, dump_jobs, dump_rank, runs
+from linkrank.streaming import dump_stream
 from helpers import page, write_lines_table, write_page_records
 
 FIVE_PAGE_DUMP = [
@@ -329,3 +330,11 @@ def test_steps_move_numbers_not_titles(spark):
     run_of = {r["id"]: r["run"] for r in state.collect()}
     links = numbered.collect()
     assert len(run_of) == len(links) == 4 and all(run_of[r["src"]] == run_of[r["dst"]] and r["src"] != r["dst"] for r in links)
+
+
+def test_reports_read_saved_links_without_a_copy(spark, five_pages, tmp_path, monkeypatch):
+    work, saved, cut = str(tmp_path / "work"), [], dump.cut_lineage
+    dump.mentions(dump.page_records(spark, five_pages)).write.parquet(f"{work}/mentions/batch_id=0")
+    monkeypatch.setattr(dump, "cut_lineage", lambda df: saved.append(df.columns) or cut(df))
+    dump_stream.publish_reports(spark, work, 0)
+    assert saved == [["title"]]
